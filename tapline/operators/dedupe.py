@@ -10,19 +10,20 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 def latest_versions(df: DataFrame, key: str | Sequence[str], version_col: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``version_col``.
 
-    Implemented as an aggregate (``max_by`` over a struct of the whole row)
-    rather than a window, so the map side collapses repeated keys and exact
-    copies before the shuffle: a key holding a large share of all rows is
-    reduced in every task instead of landing whole in one.  When distinct
-    rows share the greatest version, any one of them is kept.  Output columns
-    and types are those of the input, in order.
+    Implemented as an aggregate rather than a window: the maximum of a
+    struct led by the version and followed by every column, so the map side
+    collapses repeated keys and exact copies before the shuffle, and a key
+    holding a large share of all rows is reduced in every task instead of
+    landing whole in one.  When distinct rows share the greatest version the
+    struct order decides (columns left to right, NULL lowest), so reruns keep
+    the same row.  Output columns and types are those of the input, in order.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
-    payload = F.struct(*[F.col(f"`{c}`") for c in cols])
-    picked = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
-        F.max_by(payload, F.col(f"`{version_col}`")).alias("__row")
+    ordered = F.struct(
+        F.col(f"`{version_col}`").alias("__version"), *[F.col(f"`{c}`").alias(c) for c in cols]
     )
+    picked = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.max(ordered).alias("__row"))
     return picked.select(*[F.col("__row").getField(c).alias(c) for c in cols])
 
 

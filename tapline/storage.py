@@ -82,7 +82,9 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return self.register(layer, name, path, fmt, options, schema=df.schema)
+        table = self.register(layer, name, path, fmt, options, schema=df.schema)
+        # Partition columns come back last; restore the written order.
+        return table.select(*[f"`{c}`" for c in df.columns])
 
     def register(self, layer, name, path, fmt="parquet", options=None, schema=None) -> DataFrame:
         """Point the catalog table ``layer.name`` at ``path``."""
@@ -106,5 +108,5 @@ class Warehouse:
 
 
 def _is_partitioned(spark: SparkSession, layer: str, name: str) -> bool:
-    cols = spark.catalog.listColumns(name, layer)
+    cols = spark.catalog.listColumns(f"{layer}.{name}")
     return any(c.isPartition for c in cols)
