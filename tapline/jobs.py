@@ -27,11 +27,27 @@ from tapline.quality import checks as Q
 from tapline.quality.rules import validate
 from tapline.sources.tables import read_table, read_taps, table_path
 from tapline.storage import Warehouse
+from tapline.operators import calendar as C
+from tapline.operators.keys import bucket_number, distance_miles_km, surrogate_key, url_breakdown as _url_breakdown
+from tapline.operators.reshape import blank_to_null as _blank_to_null, pivot, select_except, unpivot
+from tapline.plans.history import corridor_history as _corridor_history, empty_history, merge_snapshots
+from tapline.plans.incremental import TripStore, refresh
+from tapline.sources.dimensions import extract_corridors as _extract_corridors
+from tapline.sources.dimensions import extract_stops as _extract_stops, publish_dimension_csv
+from tapline.sources.gate import enforce_gate, gate_report
+from tapline.sources.schema import check_schema
+from tapline.sources.unions import register_source_tables, union_by_pattern as _union_by_pattern, union_relations
+from tapline.storage import checkpoint_root, new_version
+from tapline.streaming.taps import read_tap_stream, start_tap_ingest
+from tapline.functions import epoch_seconds, from_epoch_seconds, round_to_midnight, safe_divide, safe_subtract
 
 # Reference time standing for "now" in the freshness and age jobs.
 AS_OF = _dt.datetime(2023, 5, 1)
 ONE_DAY = _dt.timedelta(days=1)
 FLAGSHIP_CORRIDOR = "1"
+# Source and target zones of the tap clock (a fixed +07:00 offset).
+NETWORK_ZONE = "Asia/Pontianak"
+FEED_TABLES = ["taps", "taps_archive", "stops", "corridors", "corridor_snapshots"]
 
 
 # ------------------------------------------------------------------ inputs
@@ -418,3 +434,332 @@ def source_profile(spark, source_dir):
         F.min("tapInTime").alias("first_tap_in"),
         F.max("tapInTime").alias("last_tap_in"),
     )
+
+
+# ------------------------------------------------------- sources and sinks
+
+
+def ingest_taps(spark, source_dir, min_rows: int = 100_000, strict: bool = False):
+    """Gate the raw feed and publish it as the raw table when the gate passes.
+
+    Returns the gate report (one row per rule).  Failed rules are listed
+    together in the log, or raised with ``strict``; the raw table is only
+    written when every rule passes.
+    """
+    path = table_path(source_dir, "taps")
+    report = gate_report(spark.read.parquet(path), min_rows=min_rows)
+    rows = report.collect()
+    failed = [r for r in rows if not r["passed"]]
+    if failed:
+        import logging
+
+        logging.getLogger(__name__).error(
+            "raw feed not published; failed gate rules: %s", ", ".join(r["rule"] for r in failed)
+        )
+        if strict:
+            enforce_gate(rows)
+    else:
+        Warehouse(spark).publish(read_taps(spark, path), "raw", "taps")
+    return report
+
+
+def extract_stops(spark, source_dir):
+    """Stop dimension from the tap-in side of the feed, published as CSV."""
+    dim = _extract_stops(taps(spark, source_dir))
+    return publish_dimension_csv(dim, "stops", Warehouse(spark))
+
+
+def extract_corridors(spark, source_dir):
+    """Corridor dimension from the feed, published as CSV."""
+    dim = _extract_corridors(taps(spark, source_dir))
+    return publish_dimension_csv(dim, "corridors", Warehouse(spark))
+
+
+def stop_dimension_equality(spark, source_dir):
+    """Rows of the published stop dimension and the feed-derived one found on one side only."""
+    stops = read_table(spark, source_dir, "stops").select("stop_id", "stop_name", "lat", "lon")
+    return Q.equality(stops, _extract_stops(taps(spark, source_dir)), ["stop_id", "stop_name", "lat", "lon"])
+
+
+def raw_schema_contract(spark, source_dir):
+    """Missing, mistyped and unexpected columns of the raw feed."""
+    return check_schema(spark, spark.read.parquet(table_path(source_dir, "taps")))
+
+
+def union_tap_exports(spark, source_dir):
+    """The current feed and the older export stacked by column name."""
+    return union_relations(
+        [("taps", read_table(spark, source_dir, "taps")), ("taps_archive", read_table(spark, source_dir, "taps_archive"))]
+    )
+
+
+def union_by_pattern(spark, source_dir, pattern: str = "taps%"):
+    """Every feed table whose name matches ``pattern``, stacked by column name."""
+    register_source_tables(spark, source_dir, "feed", FEED_TABLES)
+    return _union_by_pattern(spark, "feed", pattern)
+
+
+def taps_without_personal_data(spark, source_dir):
+    """The raw feed without card holder name and birth year."""
+    return select_except(read_table(spark, source_dir, "taps"), ["payCardName", "payCardBirthDate"])
+
+
+def blank_to_null(spark, source_dir):
+    """The older export with empty strings turned into NULL."""
+    return _blank_to_null(read_table(spark, source_dir, "taps_archive"))
+
+
+# ------------------------------------------------------- derived columns
+
+
+def trip_surrogate_keys(spark, source_dir):
+    """A hashed journey key of card, corridor and tap-in stop per staged tap."""
+    s = staged(spark, source_dir)
+    return s.select("transaction_id", surrogate_key(["card_id", "corridor_id", "tap_in_stop_id"]).alias("journey_key"))
+
+
+def safe_corridor_metrics(spark, source_dir):
+    """NULL-safe differences and ratios on corridor statistics."""
+    cs = _mart(spark, source_dir, "corridor_stats")
+    return cs.select(
+        "corridor_id",
+        safe_subtract("total_trips", "complete_trips").cast("long").alias("incomplete_trips"),
+        safe_divide(F.col("total_revenue"), F.col("total_trips")).alias("revenue_per_trip"),
+        safe_divide(F.col("total_revenue"), F.col("unique_riders")).alias("revenue_per_rider"),
+    )
+
+
+def trip_distance_miles(spark, source_dir):
+    """Unrounded trip distance on the mile sphere, in miles and km."""
+    mi, km = distance_miles_km("tap_in_lat", "tap_in_lon", "tap_out_lat", "tap_out_lon")
+    return trips(spark, source_dir).select("transaction_id", mi.alias("distance_mi"), km.alias("distance_km"))
+
+
+def fare_buckets(spark, source_dir):
+    """Staged taps per fare bucket (four 5000-rupiah buckets, 0 and 5 outside)."""
+    s = staged(spark, source_dir)
+    return s.groupBy(bucket_number("pay_amount", 0, 20000, 4).alias("bucket")).agg(F.count(F.lit(1)).alias("taps"))
+
+
+def url_breakdown(spark, source_dir):
+    """Host, path and id parameter of every page address."""
+    pages = read_table(spark, source_dir, "pages")
+    return _url_breakdown(pages, "url", ["id"]).select("page_id", "url_host", "url_path", "url_id")
+
+
+# --------------------------------------------------------------- calendar
+
+
+def _trip_dates(spark, source_dir):
+    return trips(spark, source_dir).select("trip_date").distinct()
+
+
+def trip_day_attributes(spark, source_dir):
+    """Calendar attributes of every trip date."""
+    return C.day_attributes(_trip_dates(spark, source_dir), "trip_date")
+
+
+def trip_week_attributes(spark, source_dir):
+    """Sunday-start and ISO week bounds and numbers of every trip date."""
+    return C.week_attributes(_trip_dates(spark, source_dir), "trip_date")
+
+
+def relative_period_tags(spark, source_dir):
+    """Distance of every trip date from the reference date in days, weeks and months."""
+    return C.relative_period_tags(_trip_dates(spark, source_dir), "trip_date", AS_OF.date())
+
+
+def tap_age_days(spark, source_dir):
+    """Midnights between each tap-in and the reference time."""
+    s = staged(spark, source_dir)
+    age = F.datediff(F.lit(AS_OF.date()), F.to_date("tap_in_time")).cast("long")
+    return s.select("transaction_id", age.alias("days_since"))
+
+
+def localize_tap_times(spark, source_dir):
+    """Tap times moved from network time to UTC wall-clock time."""
+    s = staged(spark, source_dir)
+    src, dst = F.lit(NETWORK_ZONE), F.lit("UTC")
+    return s.select(
+        "transaction_id",
+        F.convert_timezone(src, dst, F.col("tap_in_time")).alias("tap_in_time_utc"),
+        F.convert_timezone(src, dst, F.col("tap_out_time")).alias("tap_out_time_utc"),
+    )
+
+
+def epoch_conversion(spark, source_dir):
+    """Tap-in times as epoch seconds and back."""
+    s = staged(spark, source_dir).select("transaction_id", epoch_seconds("tap_in_time").alias("tap_in_epoch"))
+    return s.withColumn("tap_in_from_epoch", from_epoch_seconds("tap_in_epoch"))
+
+
+def round_to_day(spark, source_dir):
+    """Tap-in times rounded to the nearest midnight."""
+    return staged(spark, source_dir).select("transaction_id", round_to_midnight("tap_in_time").alias("tap_in_day"))
+
+
+def _feed_years(spark, source_dir, years_before: int = 0, years_after: int = 0):
+    t = taps(spark, source_dir)
+    return t.agg(
+        F.make_date(F.year(F.min("tapInTime")) - years_before, F.lit(1), F.lit(1)).alias("lo"),
+        F.make_date(F.year(F.max("tapInTime")) + years_after, F.lit(12), F.lit(31)).alias("hi"),
+    )
+
+
+def date_dimension(spark, source_dir):
+    """The 36-column calendar dimension over the calendar years the feed covers."""
+    return C.date_dimension(C.dates_between(_feed_years(spark, source_dir), "lo", "hi"))
+
+
+def fiscal_calendar(spark, source_dir):
+    """52/53-week fiscal years with 4-5-4 periods around the feed's years.
+
+    One calendar year on each side is included so the feed's fiscal years
+    have their start and end weeks.
+    """
+    dim = C.date_dimension(C.dates_between(_feed_years(spark, source_dir, 1, 1), "lo", "hi"))
+    return C.fiscal_periods(dim)
+
+
+# ------------------------------------------------------------- reshaping
+
+
+def bank_by_corridor_pivot(spark, source_dir):
+    """Staged taps per accepted card issuer, one column per issuer, per corridor."""
+    return pivot(staged(spark, source_dir), ["corridor_id"], "card_bank", ACCEPTED_BANKS)
+
+
+def corridor_stats_long(spark, source_dir):
+    """Corridor statistics as one row per corridor and measure."""
+    cs = _mart(spark, source_dir, "corridor_stats")
+    return unpivot(cs, ["corridor_id"], remove=["corridor_name"], cast_to="double")
+
+
+# ---------------------------------------------------------- ordered checks
+
+
+def overlapping_card_trips(spark, source_dir):
+    """Trips of one card that are inverted, empty or overlap the card's next trip.
+
+    The per-card sequence is split by the hour of the tap-in, so a card with
+    a very large share of all taps is spread over many tasks.
+    """
+    from tapline.functions.time import floor_div, micros_since_epoch
+
+    rows = staged(spark, source_dir).where(F.col("tap_out_time").isNotNull())
+    hour = floor_div(micros_since_epoch("tap_in_time"), 3_600_000_000)
+    flagged = Q.range_overlaps(rows, "tap_in_time", "tap_out_time", ["card_id"], ["transaction_id"], segment=hour)
+    bad = flagged.where(F.col("is_inverted") | F.col("is_zero_length") | F.col("overlaps_next"))
+    return bad.select(
+        "transaction_id", "card_id", "tap_in_time", "tap_out_time",
+        F.col("next_lower").alias("next_tap_in"), "is_inverted", "is_zero_length", "overlaps_next",
+    )
+
+
+def daily_volume_anomalies(spark, source_dir, test_periods: int = 31):
+    """Corridor-days whose log-differenced volume leaves three moving deviations of the prior week."""
+    out = Q.within_n_moving_stdevs(
+        trips(spark, source_dir), F.lit(1), "trip_date", ["corridor_id"], AS_OF.date(),
+        lookback_periods=1, trend_periods=7, test_periods=test_periods, sigma_threshold=3.0,
+    )
+    return out.select(
+        "corridor_id", F.col("metric_period").alias("trip_date"), F.col("agg_metric_value").alias("trips"),
+        "metric_test_value", "rolling_average", "rolling_stddev", F.col("metric_test_sigma").alias("sigma"),
+    )
+
+
+def id_format_checks(spark, source_dir):
+    """Raw identifiers breaking their format, with how often each value occurs."""
+    t = taps(spark, source_dir)
+    return Q.failing_values(
+        t,
+        {
+            "trans_id_length": ("transID", F.length("transID") != 13),
+            "card_id_digits": ("payCardID", ~F.col("payCardID").rlike("^[0-9]{16}$")),
+            "stop_id_format": ("tapInStops", ~F.col("tapInStops").rlike("^H[0-9]{5}$")),
+        },
+    )
+
+
+def corridor_fare_checks(spark, source_dir):
+    """Corridors whose fare minimum, maximum, mean or spread is out of bounds."""
+    fare = F.col("pay_amount")
+    return Q.aggregates_between(
+        staged(spark, source_dir),
+        ["corridor_id"],
+        {
+            "min_fare": (F.min(fare), 0, 20000),
+            "max_fare": (F.max(fare), 0, 20000),
+            "mean_fare": (F.avg(fare), 0, 20000),
+            "stdev_fare": (F.stddev_samp(fare), 0, 10000),
+        },
+    )
+
+
+def snapshot_day_gaps(spark, source_dir):
+    """Days without any corridor snapshot between the first and last snapshot day."""
+    return Q.missing_days(read_table(spark, source_dir, "corridor_snapshots"), "snapshot_date")
+
+
+def snapshot_date_sequence(spark, source_dir):
+    """Corridor snapshots that do not follow the previous one by exactly a day."""
+    out = Q.sequential_values(read_table(spark, source_dir, "corridor_snapshots"), "snapshot_date", ["corridor_id"], 1, "day")
+    return out.select("corridor_id", "snapshot_date", F.col("previous_value").alias("previous_date"))
+
+
+# ---------------------------------------------- history, increments, streams
+
+
+def _midpoint(df, column):
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if row["lo"] is None:
+        return None
+    return row["lo"] + (row["hi"] - row["lo"]) / 2
+
+
+def corridor_history(spark, source_dir):
+    """Corridor validity ranges, built in two merges of the daily snapshots.
+
+    The first merge takes the snapshots up to the middle day, the second all
+    of them (days already merged are ignored), and each result is stored as
+    a new version of ``history.corridor_history``.
+    """
+    snaps = read_table(spark, source_dir, "corridor_snapshots")
+    wh = Warehouse(spark)
+    mid = _midpoint(snaps, "snapshot_date")
+    first = snaps if mid is None else snaps.where(F.col("snapshot_date") <= F.lit(mid))
+    stored = wh.publish(merge_snapshots(empty_history(spark), first), "history", "corridor_history")
+    stored = wh.publish(merge_snapshots(stored, snaps), "history", "corridor_history")
+    return stored.select("corridor_id", "corridor_name", "fare_class", "is_active", "valid_from", "valid_to")
+
+
+def _fresh_store(spark, kind):
+    return TripStore(spark, f"{checkpoint_root(spark)}/tapline/{kind}/{new_version()}")
+
+
+def incremental_daily_ridership(spark, source_dir):
+    """Daily mart maintained by two incremental runs split at the middle load time."""
+    raw = taps(spark, source_dir)
+    store = _fresh_store(spark, "incremental")
+    cut = _midpoint(raw, "loadedAt")
+    if cut is not None:
+        refresh(store, raw, upto=cut)
+    return refresh(store, raw)
+
+
+def _stream_all(spark, source_dir, with_daily):
+    store = _fresh_store(spark, "streams")
+    stream = read_tap_stream(spark, source_dir, file_glob="taps.parquet")
+    query = start_tap_ingest(stream, store, f"{store.root}/_checkpoint", with_daily=with_daily)
+    query.awaitTermination()
+    return store
+
+
+def streaming_trip_ingest(spark, source_dir):
+    """Trips kept current from the tap stream; returns the trips table after the stream drains."""
+    return _stream_all(spark, source_dir, with_daily=False).trips()
+
+
+def streaming_daily_ridership(spark, source_dir):
+    """Daily mart kept current from the tap stream; returns it after the stream drains."""
+    return _stream_all(spark, source_dir, with_daily=True).daily_ridership()

@@ -30,11 +30,12 @@ def _to_int(c: str):
     return F.round(F.col(c)).try_cast("int")
 
 
-def stage_columns(latest: DataFrame, age_year: int = 2023) -> DataFrame:
+def stage_columns(latest: DataFrame, age_year: int = 2023, extra=()) -> DataFrame:
     """Rename, type and derive the staged columns from raw rows.
 
     ``card_bank`` is lower-cased but not trimmed; ``age_years`` is
     ``age_year - birth_year``; ``has_tap_out`` means a tap-out stop id exists.
+    ``extra`` columns are appended after the staged ones.
     """
     return latest.select(
         F.col("transID").alias("transaction_id"),
@@ -60,6 +61,7 @@ def stage_columns(latest: DataFrame, age_year: int = 2023) -> DataFrame:
         F.col("tapOutTime").alias("tap_out_time"),
         F.col("payAmount").alias("pay_amount"),
         F.col("tapOutStops").isNotNull().alias("has_tap_out"),
+        *extra,
     )
 
 

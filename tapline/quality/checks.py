@@ -273,3 +273,145 @@ def sequential_values(
     else:
         expected = F.timestamp_add(datepart.upper(), F.lit(interval), F.col("previous_value"))
     return with_prev.where(F.col("previous_value").isNotNull() & ~(F.col(column) == expected))
+
+
+def range_overlaps(
+    df: DataFrame,
+    lower: str,
+    upper: str,
+    partition_by: Sequence[str],
+    tie_breakers: Sequence[str] = (),
+    gaps: str = "allowed",
+    segment: Column | None = None,
+) -> DataFrame:
+    """Flag ranges that are inverted, empty or clash with the partition's next range.
+
+    Rows are ordered per partition by ``lower``, ``upper`` and the tie
+    breakers; ``next_lower`` is the following row's lower bound.  With
+    ``gaps='allowed'`` a range clashes when ``upper > next_lower``;
+    ``not_allowed`` requires ``upper = next_lower`` and ``required`` requires
+    ``upper < next_lower``.  ``segment`` (non-decreasing in ``lower``) splits
+    a partition's sequence so a hot partition is spread over many tasks.
+    Adds ``next_lower``, ``is_inverted``, ``is_zero_length`` and
+    ``overlaps_next`` and keeps every row; filter on the flags for failures.
+    """
+    from tapline.operators.sequence import next_in_sequence
+
+    with_next = next_in_sequence(df, partition_by, [lower, upper, *tie_breakers], lower, "next_lower", segment)
+    up, nxt = F.col(upper), F.col("next_lower")
+    clash = {"allowed": up > nxt, "not_allowed": up != nxt, "required": up >= nxt}[gaps]
+    return with_next.withColumns(
+        {
+            "is_inverted": F.coalesce(F.col(lower) > up, F.lit(False)),
+            "is_zero_length": F.coalesce(F.col(lower) == up, F.lit(False)),
+            "overlaps_next": F.coalesce(clash, F.lit(False)),
+        }
+    )
+
+
+def within_n_moving_stdevs(
+    df: DataFrame,
+    value: Column,
+    date_column: str,
+    group_by: Sequence[str],
+    as_of: _dt.date,
+    lookback_periods: int = 1,
+    trend_periods: int = 7,
+    test_periods: int = 14,
+    sigma_threshold: float = 3.0,
+    take_diffs: bool = True,
+    take_logs: bool = True,
+) -> DataFrame:
+    """Periods (days) whose metric deviates beyond ``sigma_threshold`` moving deviations.
+
+    The metric is the daily sum of ``value`` per group.  With ``take_logs``
+    it becomes ``ln`` of positive sums (0 otherwise); with ``take_diffs`` the
+    difference to the value ``lookback_periods`` rows earlier.  Mean and
+    sample deviation come from the previous ``trend_periods`` rows of the
+    group; a zero deviation passes.  Only the ``test_periods`` complete days
+    before ``as_of`` are reported.  The window is partitioned by group over
+    one row per day.
+    """
+    daily = df.groupBy(*group_by, F.to_date(date_column).alias("metric_period")).agg(
+        F.sum(value).alias("agg_metric_value")
+    )
+    order = Window.partitionBy(*group_by).orderBy("metric_period")
+
+    def metric(c: Column) -> Column:
+        if not take_logs:
+            return c
+        return F.when(c > 0, F.log(c.cast("double"))).otherwise(F.lit(0.0))
+
+    test_value = metric(F.col("agg_metric_value"))
+    if take_diffs:
+        prior = F.lag("agg_metric_value", lookback_periods).over(order)
+        test_value = test_value - metric(prior)
+    with_value = daily.withColumn("metric_test_value", test_value.cast("double"))
+    trend = order.rowsBetween(-trend_periods, -1)
+    moving = with_value.withColumns(
+        {
+            "rolling_average": F.avg("metric_test_value").over(trend),
+            "rolling_stddev": F.stddev_samp("metric_test_value").over(trend),
+        }
+    )
+    sigma = (F.col("metric_test_value") - F.col("rolling_average")) / F.when(
+        F.col("rolling_stddev") != 0, F.col("rolling_stddev")
+    )
+    scored = moving.withColumn("metric_test_sigma", sigma)
+    ref = F.lit(as_of).cast("date")
+    in_test = (F.col("metric_period") >= F.date_sub(ref, test_periods)) & (F.col("metric_period") < ref)
+    ok = (F.col("metric_test_sigma") >= -sigma_threshold) & (F.col("metric_test_sigma") <= sigma_threshold)
+    return scored.where(in_test & ~ok)
+
+
+def missing_days(df: DataFrame, date_column: str, start=None, end=None) -> DataFrame:
+    """Days from ``start`` (inclusive) to ``end`` (exclusive) without any row.
+
+    Bounds default to the data's smallest and largest date; the spine is
+    built inside Spark from a one-row aggregate.  Column ``missing_date``.
+    """
+    from tapline.operators.reshape import date_spine_between
+
+    dates = df.select(F.to_date(date_column).alias("__d")).where(F.col("__d").isNotNull())
+    lo = F.lit(start).cast("date") if start is not None else F.min("__d")
+    hi = F.lit(end).cast("date") if end is not None else F.max("__d")
+    bounds = dates.agg(lo.alias("__lo"), hi.alias("__hi"))
+    spine = bounds.select(F.explode(date_spine_between(F.col("__lo"), F.col("__hi"))).alias("missing_date"))
+    present = dates.distinct()
+    return spine.join(present, spine["missing_date"] == present["__d"], "left_anti")
+
+
+def failing_values(df: DataFrame, rules: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Failing values of several row rules in one pass.
+
+    ``rules`` maps a rule name to (column, failure predicate).  One row per
+    (rule, failing value) with ``n`` rows holding it.
+    """
+    tagged = F.array_compact(
+        F.array(
+            *[
+                F.when(bad, F.struct(F.lit(name).alias("rule"), F.col(c).cast("string").alias("value")))
+                for name, (c, bad) in rules.items()
+            ]
+        )
+    )
+    hits = df.select(F.explode(tagged).alias("__hit")).select("__hit.rule", "__hit.value")
+    return hits.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def aggregates_between(
+    df: DataFrame, group_by: Sequence[str], aggregates: dict[str, tuple[Column, float | None, float | None]]
+) -> DataFrame:
+    """Groups whose named aggregates are non-NULL and out of inclusive bounds.
+
+    One aggregation computes all of them; one row per (group, aggregate
+    name) failing, with ``rule`` and ``value``.
+    """
+    g = df.groupBy(*group_by).agg(*[agg.alias(name) for name, (agg, _, _) in aggregates.items()])
+    entries = ", ".join(f"'{name}', CAST(`{name}` AS DOUBLE)" for name in aggregates)
+    long = g.select(*group_by, F.expr(f"stack({len(aggregates)}, {entries}) AS (rule, value)"))
+    bad = F.lit(False)
+    for name, (_, lo, hi) in aggregates.items():
+        out = _out_of_bounds(F.col("value"), lo, hi)
+        bad = bad | ((F.col("rule") == name) & out)
+    return long.where(F.col("value").isNotNull() & bad)

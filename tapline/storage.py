@@ -110,3 +110,78 @@ class Warehouse:
 def _is_partitioned(spark: SparkSession, layer: str, name: str) -> bool:
     cols = spark.catalog.listColumns(f"{layer}.{name}")
     return any(c.isPartition for c in cols)
+
+
+class DatePartitionedTable:
+    """A Parquet table whose day partitions are replaced by writing new copies.
+
+    Rows live under ``{root}/data/v={version}/{partition}={value}/``; a small
+    append-only commit log ``{root}/commits`` records, for each partition
+    value, the version that holds its current rows.  Replacing partitions
+    writes them to a fresh version folder and then appends one commit row
+    per partition: readers see either all of a write or none of it, a failed
+    write is never committed, and no file is deleted.  The commit log has
+    one row per partition replacement (days, not data rows), so reading it
+    on the driver to list the current folders is cheap.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition: str = "trip_date"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition = partition
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/commits"
+
+    def _current(self) -> list:
+        try:
+            log = self.spark.read.parquet(self._commits)
+        except Exception as exc:  # no commit yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        from pyspark.sql import functions as F
+
+        # Versions sort by time, so the greatest commit per value is the latest.
+        latest = log.groupBy("value").agg(F.max(F.struct("version", "empty")).alias("c"))
+        return latest.where(~F.col("c.empty")).select("value", "c.version").collect()
+
+    def exists(self) -> bool:
+        return bool(self._current())
+
+    def read(self, schema=None) -> DataFrame | None:
+        """Current rows, or None before the first commit."""
+        current = self._current()
+        if not current:
+            return None
+        paths = [f"{self.root}/data/v={r['version']}/{self.partition}={r['value']}" for r in current]
+        reader = self.spark.read.option("basePath", f"{self.root}/data")
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(*paths)
+        return df.drop("v")
+
+    def replace_partitions(self, df: DataFrame, version: str | None = None, values=None) -> list:
+        """Write ``df``'s partitions as a new version and commit them.
+
+        ``values`` lists the partition values being replaced (as text); those
+        without rows in ``df`` are committed as empty.  Without ``values``,
+        the values present in the written rows are committed.  Other
+        partitions keep their current rows.  Returns the committed values.
+        """
+        from pyspark.sql import functions as F
+
+        version = version or new_version()
+        path = f"{self.root}/data/v={version}"
+        df.write.mode("errorifexists").partitionBy(self.partition).parquet(path)
+        written = {
+            r[0]
+            for r in self.spark.read.parquet(path).select(F.col(self.partition).cast("string")).distinct().collect()
+        }
+        wanted = sorted(set(values) | written) if values is not None else sorted(written)
+        rows = [(v, version, v not in written) for v in wanted]
+        if rows:
+            commit = self.spark.createDataFrame(rows, "value string, version string, empty boolean")
+            commit.write.mode("append").parquet(self._commits)
+        return wanted
