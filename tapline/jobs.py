@@ -20,6 +20,7 @@ from tapline.plans import marts as M
 from tapline.plans import reports as R
 from tapline.plans.build import build, mart_row_counts, publish_mart, publish_trips
 from tapline.plans.rules import ACCEPTED_BANKS, clean_taps_rules, pipeline_rules
+from tapline.plans.staging import CLEAN_COLUMNS
 from tapline.plans.staging import clean_taps as _clean_taps
 from tapline.plans.staging import dedupe_taps as _dedupe_taps
 from tapline.plans.trips import attach_stop_positions, enrich_trips as _enrich
@@ -66,6 +67,15 @@ def trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return _enrich(staged(spark, source_dir))
 
 
+def stored_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips written once to shared storage, for jobs that read them several times.
+
+    Each use then scans the stored (column-pruned, date-partitioned) table
+    instead of repeating the de-duplication shuffle.
+    """
+    return publish_trips(taps(spark, source_dir), Warehouse(spark))
+
+
 def _mart(spark, source_dir, name):
     return M.MARTS[name](trips(spark, source_dir))
 
@@ -141,9 +151,9 @@ def validate_clean_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """All 62 rules of the build over staging, dimensions, trips and marts."""
-    t = trips(spark, source_dir)
+    t = stored_trips(spark, source_dir)
     tables = {
-        "clean_taps": staged(spark, source_dir),
+        "clean_taps": t.select(*CLEAN_COLUMNS),
         "stops": read_table(spark, source_dir, "stops"),
         "corridors": read_table(spark, source_dir, "corridors"),
         "trips": t,
@@ -154,7 +164,7 @@ def validate_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_assertions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Corridors with negative revenue and stops scoring outside 0-100."""
-    t = trips(spark, source_dir)
+    t = stored_trips(spark, source_dir)
     neg = M.corridor_stats(t).where(F.col("total_revenue") < 0).select(
         F.lit("negative_revenue").alias("check"), F.col("corridor_id").alias("id"), F.col("total_revenue").alias("value")
     )
@@ -210,7 +220,7 @@ def stop_score_percentile(spark, source_dir):
 
 def network_kpis(spark, source_dir):
     """Headline network figures in one row."""
-    t = trips(spark, source_dir)
+    t = stored_trips(spark, source_dir)
     return R.network_kpis(M.daily_ridership(t), M.corridor_stats(t), t)
 
 
@@ -369,7 +379,7 @@ def corridor_direction_variety(spark, source_dir):
 
 def mart_reconciliation(spark, source_dir):
     """Trips per date in the trips table against the daily mart."""
-    t = trips(spark, source_dir)
+    t = stored_trips(spark, source_dir)
     left = t.groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"))
     right = M.daily_ridership(t).groupBy("trip_date").agg(F.sum("total_trips").cast("long").alias("mart_trips"))
     joined = left.join(right, "trip_date", "full")

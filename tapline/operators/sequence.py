@@ -46,9 +46,8 @@ def next_in_sequence(
         F.lead("__first").over(Window.partitionBy(*keys).orderBy(F.col(seg).asc_nulls_last())).alias("__next_seg"),
     )
     joined = with_inner.join(next_first, on=[*keys, seg], how="left")
-    return joined.withColumn(out, F.coalesce("__next_inner", "__next_seg")).drop(
-        seg, "__next_inner", "__next_seg"
-    )
+    nxt = F.coalesce("__next_inner", "__next_seg").alias(out)
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], nxt)
 
 
 def previous_in_sequence(

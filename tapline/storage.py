@@ -87,18 +87,18 @@ class Warehouse:
         return table.select(*[f"`{c}`" for c in df.columns])
 
     def register(self, layer, name, path, fmt="parquet", options=None, schema=None) -> DataFrame:
-        """Point the catalog table ``layer.name`` at ``path``."""
+        """Point the catalog table ``layer.name`` at ``path``.
+
+        Partition columns are discovered from the folder names, so filters
+        on them prune folders when the table is read.
+        """
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         spark.catalog.createTable(
             f"{layer}.{name}", path=path, source=fmt, schema=schema, **(options or {})
         )
-        table = spark.table(f"`{layer}`.`{name}`")
-        if table.inputFiles() and _is_partitioned(spark, layer, name):
-            spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
-            table = spark.table(f"`{layer}`.`{name}`")
-        return table
+        return spark.table(f"`{layer}`.`{name}`")
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(f"`{layer}`.`{name}`")
@@ -107,11 +107,6 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
 
-def _is_partitioned(spark: SparkSession, layer: str, name: str) -> bool:
-    cols = spark.catalog.listColumns(f"{layer}.{name}")
-    return any(c.isPartition for c in cols)
-
-
 class DatePartitionedTable:
     """A Parquet table whose day partitions are replaced by writing new copies.
 
