@@ -76,3 +76,46 @@ def week_start_sunday(d) -> Column:
 def iso_week_start(d) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(F.to_date(col(d)), F.weekday(col(d)))
+
+
+_UNIT_MICROS = {"second": 1_000_000, "millisecond": 1_000, "microsecond": 1}
+
+
+def to_epoch(ts, unit: str = "second") -> Column:
+    """Whole seconds, milliseconds or microseconds since the epoch (the
+    zone-less time read as UTC), rounded toward the earlier instant."""
+    return floor_div(micros_since_epoch(ts), _UNIT_MICROS[unit])
+
+
+def from_epoch(value, unit: str = "second") -> Column:
+    """Zone-less UTC time of an epoch count in seconds, milliseconds or microseconds."""
+    return F.timestamp_add("MICROSECOND", col(value).cast("long") * F.lit(_UNIT_MICROS[unit]), epoch_ntz())
+
+
+def periods_between(start, end, period: str = "day") -> Column:
+    """Whole ``period`` boundaries crossed from ``start`` to ``end``.
+
+    Both ends are truncated to the period first (so a tap at 23:59 is one
+    day before the next midnight).  Weeks count Monday boundaries.
+    """
+    s, e = col(start), col(end)
+    if period in ("second", "minute", "hour"):
+        size = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}[period]
+        return floor_div(micros_since_epoch(e), size) - floor_div(micros_since_epoch(s), size)
+    if period == "day":
+        return days_between(s, e)
+    if period == "week":
+        return (F.datediff(iso_week_start(e), iso_week_start(s)) / 7).cast("long")
+    months = (F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)
+    if period == "month":
+        return months.cast("long")
+    if period == "quarter":
+        return ((F.year(e) - F.year(s)) * 4 + F.quarter(e) - F.quarter(s)).cast("long")
+    if period == "year":
+        return (F.year(e) - F.year(s)).cast("long")
+    raise ValueError(f"unknown period: {period}")
+
+
+def localize(ts, target_zone: str, source_zone: str = "UTC") -> Column:
+    """Wall-clock time in ``source_zone`` rewritten as wall-clock time in ``target_zone``."""
+    return F.convert_timezone(F.lit(source_zone), F.lit(target_zone), col(ts))

@@ -254,6 +254,11 @@ def hourly_profile(spark, source_dir):
     return R.hourly_profile(network_demand(spark, source_dir))
 
 
+def corridor_report(spark, source_dir):
+    """The corridor table of the report with display labels."""
+    return R.corridor_report(_mart(spark, source_dir, "corridor_stats"))
+
+
 def corridor_list(spark, source_dir):
     """Corridor ids offered in the corridor selector."""
     return R.corridor_list(_mart(spark, source_dir, "surge_analysis"))

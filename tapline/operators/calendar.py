@@ -71,6 +71,12 @@ def relative_period_tags(df: DataFrame, date: str, as_of: _dt.date) -> DataFrame
     )
 
 
+def relative_month(as_of: _dt.date, n: int) -> dict[str, Column]:
+    """First day, English name and number of the month ``n`` months from ``as_of``."""
+    start = F.trunc(F.add_months(F.lit(as_of).cast("date"), n), "month")
+    return {"month_start": start, "month_name": F.date_format(start, "MMMM"), "month_number": F.month(start)}
+
+
 def shift_days(df: DataFrame, date: str, n: int, out: str) -> DataFrame:
     """A date moved by ``n`` days (negative for the past)."""
     return df.withColumn(out, F.date_add(_d(date), n))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Window, functions as F
 
 from tapline.operators.reshape import blank_to_null, generate_series, pivot, select_except, unpivot
-from tapline.operators.sequence import next_in_sequence
+from tapline.operators.sequence import next_in_sequence, previous_in_sequence
 from tapline.operators.stats import count_greater, equal_width_histogram
 from tapline.plans.history import corridor_history, empty_history, merge_snapshots
 from tapline.quality import checks as Q
@@ -25,6 +25,10 @@ def test_segmented_lead_equals_plain_lead(spark):
     got = next_in_sequence(df, ["card"], ["ts", "id"], "ts", "nxt", seg)
     want = df.withColumn("nxt", F.lead("ts").over(Window.partitionBy("card").orderBy("ts", "id")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # A value column with NULLs, looking backwards.
+    got_v = previous_in_sequence(df, ["card"], ["ts", "id"], "v", "prev", seg)
+    want_v = df.withColumn("prev", F.lag("v").over(Window.partitionBy("card").orderBy("ts", "id")))
+    assert sorted(map(tuple, got_v.collect()), key=str) == sorted(map(tuple, want_v.collect()), key=str)
 
 
 def test_count_greater_matches_rank(spark):
