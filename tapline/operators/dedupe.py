@@ -4,22 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def latest_versions(df: DataFrame, key: str | Sequence[str], version_col: str) -> DataFrame:
-    """Keep, per key, the row with the greatest ``version_col``.
+def file_position(df: DataFrame) -> tuple[Column, Column] | None:
+    """Source file and row position of each row, when the rows come straight
+    from Parquet files (Spark's hidden ``_metadata`` columns); else None."""
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return None
+    return F.col("_metadata.file_path"), F.col("_metadata.row_index")
 
-    Implemented as an aggregate rather than a window: the maximum of a
-    struct led by the version and followed by every column, so the map side
-    collapses repeated keys and exact copies before the shuffle, and a key
-    holding a large share of all rows is reduced in every task instead of
-    landing whole in one.  When distinct rows share the greatest version the
-    struct order decides (columns left to right, NULL lowest), so reruns keep
-    the same row.  Output columns and types are those of the input, in order.
+
+def latest_versions(
+    df: DataFrame, key: str | Sequence[str], version_col: str, position: tuple[Column, Column] | None = None
+) -> DataFrame:
+    """Keep, per key, the latest version: greatest ``version_col``, then the
+    row delivered last (greatest file, then row position in the file).
+
+    When the rows carry a position (given, or read from Parquet metadata)
+    the work is split in two so that only the columns used downstream are
+    read and shuffled: a small aggregate finds each key's winning
+    (version, file, row), and a left-semi join keeps the matching rows.  The
+    aggregate combines map-side, so repeated keys and groups of copies
+    shrink before the shuffle; a key holding a large share of rows is then
+    split by adaptive execution's skew handling in the join.
+
+    Without a position the whole row is aggregated instead (``max`` of a
+    struct led by the version), which breaks ties by the greatest row.
+    Output columns and types are those of the input, in order.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
+    position = position if position is not None else file_position(df)
+    if position is not None:
+        order = F.struct(
+            F.col(f"`{version_col}`").alias("v"), position[0].alias("f"), position[1].alias("r")
+        )
+        keyed = df.withColumn("__arrival", order)
+        winners = keyed.groupBy(*keys).agg(F.max("__arrival").alias("__arrival"))
+        return keyed.join(winners, on=[*keys, "__arrival"], how="left_semi").select(
+            *[F.col(f"`{c}`") for c in cols]
+        )
     ordered = F.struct(
         F.col(f"`{version_col}`").alias("__version"), *[F.col(f"`{c}`").alias(c) for c in cols]
     )

@@ -1,13 +1,4 @@
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY transID
-    ORDER BY loadedAt DESC, transID DESC NULLS LAST, payCardID DESC NULLS LAST, payCardBank DESC NULLS LAST,
-      payCardName DESC NULLS LAST, payCardSex DESC NULLS LAST, payCardBirthDate DESC NULLS LAST,
-      corridorID DESC NULLS LAST, corridorName DESC NULLS LAST, direction DESC NULLS LAST,
-      tapInStops DESC NULLS LAST, tapInStopsName DESC NULLS LAST, tapInStopsLat DESC NULLS LAST,
-      tapInStopsLon DESC NULLS LAST, stopStartSeq DESC NULLS LAST, tapInTime DESC NULLS LAST,
-      tapOutStops DESC NULLS LAST, tapOutStopsName DESC NULLS LAST, tapOutStopsLat DESC NULLS LAST,
-      tapOutStopsLon DESC NULLS LAST, stopEndSeq DESC NULLS LAST, tapOutTime DESC NULLS LAST,
-      payAmount DESC NULLS LAST
-  ) AS rn FROM taps
+SELECT * EXCLUDE (pos, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transID ORDER BY loadedAt DESC, pos DESC) AS rn
+  FROM (SELECT *, row_number() OVER () AS pos FROM taps)
 ) WHERE rn = 1

@@ -11,7 +11,7 @@ count rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapline.plans.incremental import TripStore, merge_taps, refresh_daily
@@ -22,13 +22,23 @@ from tapline.storage import new_version
 def read_tap_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """The raw tap feed as a stream of Parquet files under a declared schema."""
-    return (
+    """The raw tap feed as a stream of Parquet files under a declared schema.
+
+    Each row carries its delivery position (``_source_file``,
+    ``_source_row``), which orders versions that share a load time exactly
+    as the batch de-duplication does.
+    """
+    stream = (
         spark.readStream.schema(RAW_TAPS_SCHEMA)
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(folder)
     )
+    return stream.select(
+        "*",
+        F.col("_metadata.file_path").alias("_source_file"),
+        F.col("_metadata.row_index").alias("_source_row"),
+    )
 
 
 def start_tap_ingest(
