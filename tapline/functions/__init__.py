@@ -5,7 +5,7 @@ All of them are built from ``pyspark.sql.functions`` so they stay inside
 whole-stage code generation.
 """
 
-from tapline.functions.numeric import round_half_away, safe_add, safe_divide, safe_subtract
+from tapline.functions.numeric import exact_mean_rounded, round_half_away, safe_add, safe_divide, safe_subtract
 from tapline.functions.geo import haversine
 from tapline.functions.time import (
     days_between,
@@ -24,6 +24,7 @@ from tapline.functions.time import (
 __all__ = [
     "days_between",
     "epoch_ntz",
+    "exact_mean_rounded",
     "epoch_seconds",
     "floor_div",
     "from_epoch_seconds",

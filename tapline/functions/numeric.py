@@ -35,3 +35,18 @@ def safe_subtract(first, *rest) -> Column:
     for c in rest:
         out = out - F.coalesce(col(c), F.lit(0))
     return out
+
+
+def exact_mean_rounded(c, scale: int) -> Column:
+    """Mean of values that already have at most ``scale`` decimals, rounded to
+    ``scale`` decimals half away from zero, computed exactly.
+
+    The values are summed as whole units of ``10**-scale`` (integers), so the
+    result does not depend on summation order or partitioning; a mean lying
+    exactly on a rounding midpoint always rounds away from zero.  NULL when
+    there are no values.
+    """
+    unit = 10 ** scale
+    units = F.round(col(c) * F.lit(unit)).cast("long")
+    mean_units = F.try_divide(F.sum(units), F.count(col(c)))
+    return F.round(mean_units) / F.lit(float(unit))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tapline.functions import round_half_away
+from tapline.functions import exact_mean_rounded, round_half_away
 from tapline.operators.stats import approx_quantiles, exact_quantiles, top_n
 
 
@@ -19,7 +19,7 @@ def origin_destination_matrix(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.count_distinct("card_id").alias("unique_riders"),
         round_half_away(F.avg("duration_min"), 1).alias("avg_duration_min"),
-        round_half_away(F.avg("distance_km"), 3).alias("avg_distance_km"),
+        exact_mean_rounded("distance_km", 3).alias("avg_distance_km"),
     )
 
 

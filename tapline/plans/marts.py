@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tapline.functions import round_half_away
+from tapline.functions import exact_mean_rounded, round_half_away
 from tapline.operators.stats import with_global_aggregates
 
 
@@ -44,7 +44,8 @@ def corridor_stats(trips: DataFrame) -> DataFrame:
     mean distance (of the rounded distances) and mean duration.
 
     Completion here follows ``is_complete_trip`` (tap-out stop and both
-    latitudes), not ``has_tap_out``.
+    latitudes), not ``has_tap_out``.  The mean distance is summed in whole
+    metres, so it rounds the same however the trips are partitioned.
     """
     total = F.count(F.lit(1))
     complete = F.count_if("is_complete_trip")
@@ -56,7 +57,7 @@ def corridor_stats(trips: DataFrame) -> DataFrame:
         _bounded_distinct("trip_date").alias("active_days"),
         F.countDistinct("card_id").alias("unique_riders"),
         F.sum("pay_amount").alias("total_revenue"),
-        round_half_away(F.avg("distance_km"), 3).alias("avg_distance_km"),
+        exact_mean_rounded("distance_km", 3).alias("avg_distance_km"),
         round_half_away(F.avg("duration_min"), 1).alias("avg_duration_min"),
     )
 

@@ -7,6 +7,6 @@ SELECT corridor_id,
   count(DISTINCT trip_date) AS active_days,
   count(DISTINCT card_id) AS unique_riders,
   sum(pay_amount) AS total_revenue,
-  round(avg(distance_km), 3) AS avg_distance_km,
+  round(CAST(sum(CAST(round(distance_km * 1000) AS BIGINT)) AS DOUBLE) / count(distance_km)) / 1000.0 AS avg_distance_km,
   round(avg(duration_min), 1) AS avg_duration_min
 FROM trips GROUP BY corridor_id

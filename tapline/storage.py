@@ -157,6 +157,21 @@ class DatePartitionedTable:
         df = reader.parquet(*paths)
         return df.drop("v")
 
+    def _written_values(self, path: str) -> set:
+        """Partition values present in a freshly written folder, from the file
+        listing alone (no data is read)."""
+        import re
+        from urllib.parse import unquote
+
+        try:
+            files = self.spark.read.parquet(path).inputFiles()
+        except Exception as exc:  # nothing was written
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+                return set()
+            raise
+        pattern = re.compile(rf"/{re.escape(self.partition)}=([^/]+)/")
+        return {unquote(m.group(1)) for f in files if (m := pattern.search(f))}
+
     def replace_partitions(self, df: DataFrame, version: str | None = None, values=None) -> list:
         """Write ``df``'s partitions as a new version and commit them.
 
@@ -165,15 +180,10 @@ class DatePartitionedTable:
         the values present in the written rows are committed.  Other
         partitions keep their current rows.  Returns the committed values.
         """
-        from pyspark.sql import functions as F
-
         version = version or new_version()
         path = f"{self.root}/data/v={version}"
         df.write.mode("errorifexists").partitionBy(self.partition).parquet(path)
-        written = {
-            r[0]
-            for r in self.spark.read.parquet(path).select(F.col(self.partition).cast("string")).distinct().collect()
-        }
+        written = self._written_values(path)
         wanted = sorted(set(values) | written) if values is not None else sorted(written)
         rows = [(v, version, v not in written) for v in wanted]
         if rows:
