@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tapline.operators.partitioning import spread_if_narrow
+
 
 def file_position(df: DataFrame) -> tuple[Column, Column] | None:
     """Source file and row position of each row, when the rows come straight
@@ -30,7 +32,8 @@ def latest_versions(
     (version, file, row), and a left-semi join keeps the matching rows.  The
     aggregate combines map-side, so repeated keys and groups of copies
     shrink before the shuffle; a key holding a large share of rows is then
-    split by adaptive execution's skew handling in the join.
+    split by adaptive execution's skew handling in the join.  An input with
+    fewer partitions than the cluster's parallelism is spread first.
 
     Without a position the whole row is aggregated instead (``max`` of a
     struct led by the version), which breaks ties by the greatest row.
@@ -43,8 +46,12 @@ def latest_versions(
         order = F.struct(
             F.col(f"`{version_col}`").alias("v"), position[0].alias("f"), position[1].alias("r")
         )
-        keyed = df.withColumn("__arrival", order)
+        keyed = spread_if_narrow(df.withColumn("__arrival", order))
         winners = keyed.groupBy(*keys).agg(F.max("__arrival").alias("__arrival"))
+        # One winner per key: as large as the key set, so it is joined by a
+        # sort-merge join (whose skewed partitions adaptive execution splits),
+        # never broadcast.
+        winners = winners.hint("merge")
         return keyed.join(winners, on=[*keys, "__arrival"], how="left_semi").select(
             *[F.col(f"`{c}`") for c in cols]
         )
