@@ -87,6 +87,29 @@ def dates_between(bounds: DataFrame, lo: str, hi: str, name: str = "date_day") -
     return bounds.select(F.explode(F.sequence(_d(lo), _d(hi))).alias(name))
 
 
+def base_dates(
+    spark, start_date: _dt.date | None = None, end_date: _dt.date | None = None,
+    n_dateparts: int | None = None, datepart: str = "day", as_of: _dt.date | None = None,
+) -> DataFrame:
+    """Timestamp spine ``date_<part>`` from ``start_date`` up to, not
+    including, ``end_date``; or from ``n_dateparts`` periods before ``as_of``
+    up to the day after it."""
+    from tapline.operators.reshape import date_spine_between
+
+    if n_dateparts is not None:
+        ref = F.lit(as_of or _dt.date.today()).cast("date")
+        months = {"day": None, "week": None, "month": 1, "quarter": 3, "year": 12}[datepart]
+        lo = F.date_sub(ref, n_dateparts * (7 if datepart == "week" else 1)) if months is None else F.add_months(
+            ref, -n_dateparts * months
+        )
+        hi = F.date_add(ref, 1)
+    else:
+        lo, hi = F.lit(start_date).cast("date"), F.lit(end_date).cast("date")
+    one = spark.range(1).select(lo.alias("lo"), hi.alias("hi"))
+    spine = one.select(F.explode(date_spine_between(F.col("lo"), F.col("hi"), datepart)).alias("d"))
+    return spine.select(F.col("d").cast("timestamp_ntz").alias(f"date_{datepart}"))
+
+
 def _last_day_of(unit: str, d: Column) -> Column:
     start = F.trunc(d, unit)
     months = {"month": 1, "quarter": 3, "year": 12}[unit]

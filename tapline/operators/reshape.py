@@ -16,6 +16,12 @@ def select_except(df: DataFrame, exclude: Sequence[str] = (), prefix: str = "",
     return df.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}{suffix}") for c in df.columns if c.lower() not in dropped])
 
 
+def columns_except(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Column names of ``df`` without the excluded ones (case-insensitive)."""
+    dropped = {c.lower() for c in exclude}
+    return [c for c in df.columns if c.lower() not in dropped]
+
+
 def blank_to_null(df: DataFrame) -> DataFrame:
     """Turn ``''`` into NULL in every string column; nothing is trimmed."""
     out = []
@@ -100,7 +106,7 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 
 def date_spine_between(lo: Column, hi: Column, datepart: str = "day") -> Column:
     """Array of dates from ``lo`` up to but excluding ``hi`` in ``datepart`` steps."""
-    step = {"day": "1 day", "week": "7 days", "month": "1 month", "year": "1 year"}[datepart]
+    step = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months", "year": "1 year"}[datepart]
     seq = F.sequence(lo, F.date_sub(hi, 1), F.expr(f"INTERVAL {step}"))
     return F.when(hi > lo, seq).otherwise(F.array().cast("array<date>"))
 

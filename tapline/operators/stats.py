@@ -91,3 +91,34 @@ def approx_quantiles(
     for name, q in quantiles.items():
         aggs.append(F.percentile_approx(F.col(value).cast("double"), q, accuracy).alias(name))
     return df.groupBy(*group_by).agg(*aggs)
+
+
+def column_values(
+    df: DataFrame | None,
+    column: str,
+    order_by: str = "count desc",
+    max_records: int | None = None,
+    where=None,
+    default: Sequence | None = None,
+) -> DataFrame | list:
+    """Distinct values of a column, most frequent first by default.
+
+    ``order_by`` is ``count desc``, ``count asc``, ``value asc`` or ``value
+    desc`` (ties by value); ``where`` filters rows first.  Returns a
+    DataFrame of ``value`` and ``n``; when the table is missing (None) the
+    ``default`` list is returned instead.  Use it to feed a pivot's value list:
+    the values are collected only by the caller, and ``max_records`` bounds
+    them.
+    """
+    if df is None:
+        return list(default or [])
+    rows = df if where is None else df.where(F.expr(where) if isinstance(where, str) else where)
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    orders = {
+        "count desc": [F.col("n").desc(), F.col("value").asc_nulls_first()],
+        "count asc": [F.col("n").asc(), F.col("value").asc_nulls_first()],
+        "value asc": [F.col("value").asc_nulls_first()],
+        "value desc": [F.col("value").desc_nulls_last()],
+    }
+    out = counts.orderBy(*orders[order_by])
+    return out.limit(max_records) if max_records is not None else out

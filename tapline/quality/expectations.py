@@ -370,3 +370,93 @@ def row_count_between(df: DataFrame, min_value=None, max_value=None, group_by: S
     return g.where(_out_of_bounds(F.col("row_count"), min_value, max_value))
 
 
+
+
+# ---------------------------------------------------------- more table rules
+
+
+def expression_is_true(df: DataFrame, expression: Column, group_by: Sequence[str] = (), row_condition=None) -> DataFrame:
+    """Rows, or groups when ``expression`` aggregates over ``group_by``, where
+    the expression is false (NULL passes)."""
+    rows = _filter(df, row_condition)
+    if group_by:
+        g = rows.groupBy(*group_by).agg(expression.alias("expression"))
+        return g.where(~F.col("expression"))
+    return rows.where(~expression)
+
+
+def relationships_where(
+    df: DataFrame, column: str, parent: DataFrame, parent_column: str, from_condition=None, to_condition=None
+) -> DataFrame:
+    """Child rows (after ``from_condition``) whose non-NULL key has no parent
+    row (after ``to_condition``)."""
+    child = _filter(df, from_condition).where(F.col(column).isNotNull())
+    keys = _filter(parent, to_condition).select(F.col(parent_column).alias("__parent")).distinct()
+    return child.join(keys, child[column] == keys["__parent"], "left_anti")
+
+
+def recency(
+    df: DataFrame, column: str, as_of, interval, group_by: Sequence[str] = (), ignore_time_component: bool = False
+) -> DataFrame:
+    """Groups whose latest value is older than ``as_of - interval``.
+
+    An empty table has no groups and passes (unlike
+    :func:`tapline.quality.checks.recent_data`, which fails it).  With
+    ``ignore_time_component`` dates are compared.
+    """
+    value = F.to_date(column) if ignore_time_component else F.col(column)
+    threshold = F.lit(as_of - interval)
+    threshold = threshold.cast("date") if ignore_time_component else threshold.cast("timestamp_ntz")
+    g = _agg(df, F.max(value), list(group_by), "most_recent")
+    return g.where(F.col("most_recent") < threshold)
+
+
+def missing_periods(
+    df: DataFrame,
+    date_column: str,
+    date_part: str = "day",
+    interval: int = 1,
+    test_start_date=None,
+    test_end_date=None,
+    row_condition=None,
+    exclusion_condition=None,
+) -> DataFrame:
+    """Buckets of ``interval`` periods (day, week, month or year) with no row.
+
+    The spine runs from the start (default the data's first date) up to, but
+    excluding, the end (default the data's last date), stepping one period
+    at a time; the start is aligned to its period, so weeks start on Monday
+    and months on the 1st.  Each spine date falls in the bucket of
+    ``interval`` periods counted from the start.  Each bucket without any
+    row is returned once, as its first date ``date_<part>``;
+    ``exclusion_condition`` (over that column) selects which gaps to report.
+    """
+    from tapline.operators.reshape import date_spine_between
+
+    rows = _filter(df, row_condition).select(F.to_date(date_column).alias("__d")).where(F.col("__d").isNotNull())
+    unit = {"day": "day", "week": "week", "month": "month", "year": "year"}[date_part]
+    lo = F.lit(test_start_date).cast("date") if test_start_date is not None else F.min("__d")
+    hi = F.lit(test_end_date).cast("date") if test_end_date is not None else F.max("__d")
+    bounds = rows.agg(F.trunc(lo, unit).alias("__lo") if unit != "day" else lo.alias("__lo"), hi.alias("__hi"))
+    name = f"date_{date_part}"
+    spine = bounds.select("__lo", F.explode(date_spine_between(F.col("__lo"), F.col("__hi"), date_part)).alias(name))
+
+    def bucket(d: Column, lo_col: Column) -> Column:
+        if unit == "day":
+            steps = F.datediff(d, lo_col)
+        elif unit == "week":
+            steps = F.floor(F.datediff(d, lo_col) / 7)
+        elif unit == "month":
+            steps = (F.year(d) - F.year(lo_col)) * 12 + F.month(d) - F.month(lo_col)
+        else:
+            steps = F.year(d) - F.year(lo_col)
+        return F.floor(steps / interval)
+
+    spine = spine.groupBy(bucket(F.col(name), F.col("__lo")).alias("__bucket")).agg(F.min(name).alias(name))
+    present = rows.crossJoin(F.broadcast(bounds.select("__lo"))).select(bucket(F.col("__d"), F.col("__lo")).alias("__bucket")).distinct()
+    gaps = spine.join(present, "__bucket", "left_anti").select(name)
+    return gaps if exclusion_condition is None else gaps.where(_filter_expr(exclusion_condition))
+
+
+def _filter_expr(c):
+    return F.expr(c) if isinstance(c, str) else c

@@ -149,3 +149,26 @@ def test_time_helpers(spark):
     assert r["ms"] == 1682899199500
     assert r["back"] == dt.datetime(2023, 4, 30, 23, 59, 59)
     assert r["jkt"] == dt.datetime(2023, 5, 1, 7, 0)
+
+
+def test_more_table_rules(spark):
+    from tapline.operators.stats import column_values
+
+    d = dt.date(2024, 1, 1)
+    df = spark.createDataFrame(
+        [(d, "a", 1), (d + dt.timedelta(2), "b", 2), (d + dt.timedelta(9), "b", 3)], "day date, k string, x int"
+    )
+    gaps = [r[0] for r in X.missing_periods(df, "day").collect()]
+    assert len(gaps) == 9 - 2
+    weekly = [r[0] for r in X.missing_periods(df, "day", "week").collect()]
+    assert weekly == []
+    assert sorted(r[0] for r in X.missing_periods(df, "day", "day", interval=3).collect()) == [dt.date(2024, 1, 4), dt.date(2024, 1, 7)]
+    assert n(X.expression_is_true(df, F.sum("x") > 1, ["k"])) == 1
+    parent = spark.createDataFrame([("a", True), ("b", False)], "k string, live boolean")
+    assert n(X.relationships_where(df, "k", parent, "k")) == 0
+    assert n(X.relationships_where(df, "k", parent, "k", to_condition="live")) == 2
+    stale = X.recency(df, "day", dt.datetime(2024, 1, 20), dt.timedelta(days=5), ["k"], ignore_time_component=True)
+    assert n(stale) == 2 and n(X.recency(df.limit(0), "day", dt.datetime(2024, 1, 20), dt.timedelta(days=5))) == 0
+    vals = column_values(df, "k", max_records=1).collect()
+    assert [tuple(r) for r in vals] == [("b", 2)]
+    assert column_values(None, "k", default=["x"]) == ["x"]
