@@ -297,6 +297,16 @@ def approx_unique_riders(spark, source_dir):
     return A.approx_unique_riders(trips(spark, source_dir))
 
 
+def late_arrival_profile(spark, source_dir):
+    """Per load day, how late rows reach the feed."""
+    return A.late_arrival_profile(taps(spark, source_dir))
+
+
+def stop_flow_balance(spark, source_dir):
+    """Boardings against alightings per trip day and stop."""
+    return A.stop_flow_balance(trips(spark, source_dir))
+
+
 def trips_with_stop_positions(spark, source_dir):
     """Staged taps beside the stop dimension's position of their tap-in stop."""
     joined = attach_stop_positions(staged(spark, source_dir), read_table(spark, source_dir, "stops"))

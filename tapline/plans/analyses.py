@@ -107,3 +107,50 @@ def corridor_name_backfill(clean: DataFrame, corridors: DataFrame) -> DataFrame:
         F.when(missing, F.col("__name")).otherwise(F.col("corridor_name")).alias("corridor_name"),
         (missing & F.col("__id").isNotNull()).alias("backfilled"),
     )
+
+
+def late_arrival_profile(taps: DataFrame) -> DataFrame:
+    """How late rows reach the feed, per load day.
+
+    Lateness is ``loadedAt`` minus the row's last tap (tap-out time when
+    present, else tap-in time).  Per day of ``loadedAt``: all rows, rows
+    loaded before their last tap, and rows up to 2 hours, 2 hours to 3 days,
+    3 to 10 days and over 10 days late, with the largest lateness in hours.
+    It sizes how far back an incremental refresh has to reach.
+    """
+    last_tap = F.coalesce(F.col("tapOutTime"), F.col("tapInTime"))
+    late_s = F.timestamp_diff("SECOND", last_tap, F.col("loadedAt"))
+    hours = late_s / F.lit(3600.0)
+    return (
+        taps.select(F.to_date("loadedAt").alias("load_date"), hours.alias("__h"))
+        .groupBy("load_date")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("__h") < 0).alias("rows_loaded_before_last_tap"),
+            F.count_if(F.col("__h") <= 2).alias("rows_up_to_2h"),
+            F.count_if((F.col("__h") > 2) & (F.col("__h") <= 72)).alias("rows_2h_to_3d"),
+            F.count_if((F.col("__h") > 72) & (F.col("__h") <= 240)).alias("rows_3d_to_10d"),
+            F.count_if(F.col("__h") > 240).alias("rows_over_10d"),
+            F.max("__h").alias("max_lateness_hours"),
+        )
+    )
+
+
+def stop_flow_balance(trips: DataFrame) -> DataFrame:
+    """Boardings against alightings per trip day and stop.
+
+    Boardings count trips tapping in at the stop; alightings count trips
+    with a tap-out stop there (dated by their tap-in).  Both sides are
+    stacked and summed in one aggregation rather than joined.  A stop whose
+    alightings stay far below its boardings loses its tap-outs.
+    """
+    ins = trips.where(F.col("tap_in_stop_id").isNotNull()).select(
+        "trip_date", F.col("tap_in_stop_id").alias("stop_id"), F.lit(1).alias("__b"), F.lit(0).alias("__a")
+    )
+    outs = trips.where(F.col("has_tap_out") & F.col("tap_out_stop_id").isNotNull()).select(
+        "trip_date", F.col("tap_out_stop_id").alias("stop_id"), F.lit(0).alias("__b"), F.lit(1).alias("__a")
+    )
+    flows = ins.unionByName(outs).groupBy("trip_date", "stop_id").agg(
+        F.sum("__b").cast("long").alias("boardings"), F.sum("__a").cast("long").alias("alightings")
+    )
+    return flows.withColumn("net_flow", F.col("boardings") - F.col("alightings"))
