@@ -17,6 +17,7 @@ from tapline.functions.time import (
     iso_week_start,
     micros_since_epoch,
     minutes_between,
+    ntz_literal,
     round_to_midnight,
     week_start_sunday,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "iso_week_start",
     "micros_since_epoch",
     "minutes_between",
+    "ntz_literal",
     "round_half_away",
     "round_to_midnight",
     "safe_add",

@@ -5,6 +5,8 @@ such values into zoned timestamps, so the helpers here work on whole
 microseconds since 1970-01-01 instead and never depend on the session zone.
 """
 
+import datetime as _dt
+
 from pyspark.sql import Column, functions as F
 
 from tapline.functions._cols import col
@@ -19,6 +21,20 @@ _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp (or date) literal from a Python value.
+
+    ``F.lit`` turns a ``datetime`` into a zoned timestamp, which then shifts
+    by the session zone when compared with zone-less columns; going through
+    the ISO text keeps the wall-clock value whatever the session zone.
+    """
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    if isinstance(value, _dt.date):
+        return F.lit(value.isoformat()).cast("date")
+    return F.lit(value)
+
+
 def micros_since_epoch(ts) -> Column:
     """Whole microseconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
     return F.timestamp_diff("MICROSECOND", epoch_ntz(), col(ts))

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tapline.functions.time import iso_day_of_week, iso_week_start, week_start_sunday
+from tapline.functions.time import iso_day_of_week, iso_week_start, ntz_literal, week_start_sunday
 
 
 def _d(c) -> Column:
@@ -57,7 +57,7 @@ def week_attributes(df: DataFrame, date: str) -> DataFrame:
 def relative_period_tags(df: DataFrame, date: str, as_of: _dt.date) -> DataFrame:
     """Distance of each date from ``as_of`` in days, Monday weeks and months."""
     d = _d(date)
-    ref = F.lit(as_of).cast("date")
+    ref = F.to_date(ntz_literal(as_of))
     week_offset = (F.datediff(iso_week_start(d), iso_week_start(ref)) / 7).cast("int")
     month_offset = ((F.year(d) - F.year(ref)) * 12 + F.month(d) - F.month(ref)).cast("int")
     return df.withColumns(
@@ -73,7 +73,7 @@ def relative_period_tags(df: DataFrame, date: str, as_of: _dt.date) -> DataFrame
 
 def relative_month(as_of: _dt.date, n: int) -> dict[str, Column]:
     """First day, English name and number of the month ``n`` months from ``as_of``."""
-    start = F.trunc(F.add_months(F.lit(as_of).cast("date"), n), "month")
+    start = F.trunc(F.add_months(F.to_date(ntz_literal(as_of)), n), "month")
     return {"month_start": start, "month_name": F.date_format(start, "MMMM"), "month_number": F.month(start)}
 
 
@@ -97,7 +97,7 @@ def base_dates(
     from tapline.operators.reshape import date_spine_between
 
     if n_dateparts is not None:
-        ref = F.lit(as_of or _dt.date.today()).cast("date")
+        ref = F.to_date(ntz_literal(as_of or _dt.date.today()))
         months = {"day": None, "week": None, "month": 1, "quarter": 3, "year": 12}[datepart]
         lo = F.date_sub(ref, n_dateparts * (7 if datepart == "week" else 1)) if months is None else F.add_months(
             ref, -n_dateparts * months

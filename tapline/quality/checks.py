@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tapline.functions.time import ntz_literal
 from tapline.operators.stats import with_global_aggregates
 
 
@@ -233,8 +234,8 @@ def recent_data(df: DataFrame, column: str, as_of: _dt.datetime, interval: _dt.t
     remain) and ``stale`` (true when ``latest`` is NULL or older than
     ``as_of - interval``).
     """
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
-    threshold = F.lit(as_of - interval).cast("timestamp_ntz")
+    as_of_lit = ntz_literal(as_of)
+    threshold = ntz_literal(as_of - interval)
     latest = df.where(F.col(column) <= as_of_lit).agg(F.max(column).alias("latest"))
     return latest.withColumn("stale", F.col("latest").isNull() | (F.col("latest") < threshold))
 
@@ -246,8 +247,8 @@ def grouped_recent_data(
 
     Groups with no such row, or a NULL key, are not reported.
     """
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
-    threshold = F.lit(as_of - interval).cast("timestamp_ntz")
+    as_of_lit = ntz_literal(as_of)
+    threshold = ntz_literal(as_of - interval)
     rows = df.where(F.col(column) <= as_of_lit)
     for k in group_by:
         rows = rows.where(F.col(k).isNotNull())
@@ -358,7 +359,7 @@ def within_n_moving_stdevs(
         F.col("rolling_stddev") != 0, F.col("rolling_stddev")
     )
     scored = moving.withColumn("metric_test_sigma", sigma)
-    ref = F.lit(as_of).cast("date")
+    ref = F.to_date(ntz_literal(as_of))
     in_test = (F.col("metric_period") >= F.date_sub(ref, test_periods)) & (F.col("metric_period") < ref)
     ok = (F.col("metric_test_sigma") >= -sigma_threshold) & (F.col("metric_test_sigma") <= sigma_threshold)
     return scored.where(in_test & ~ok)

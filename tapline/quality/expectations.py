@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tapline.functions.time import ntz_literal
 from tapline.quality.checks import _filter, _out_of_bounds, matches_regex, values_in_set
 
 
@@ -405,8 +406,8 @@ def recency(
     ``ignore_time_component`` dates are compared.
     """
     value = F.to_date(column) if ignore_time_component else F.col(column)
-    threshold = F.lit(as_of - interval)
-    threshold = threshold.cast("date") if ignore_time_component else threshold.cast("timestamp_ntz")
+    cutoff = as_of - interval
+    threshold = F.to_date(ntz_literal(cutoff)) if ignore_time_component else ntz_literal(cutoff)
     g = _agg(df, F.max(value), list(group_by), "most_recent")
     return g.where(F.col("most_recent") < threshold)
 

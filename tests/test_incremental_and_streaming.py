@@ -3,6 +3,7 @@ whatever the split of the feed and across restarts."""
 
 import os
 
+from tapline.functions.time import ntz_literal
 from tapline.plans.incremental import TripStore, refresh
 from tapline.plans.marts import daily_ridership
 from tapline.plans.staging import clean_taps
@@ -20,7 +21,6 @@ def batch_daily(taps):
 
 
 def cuts(spark, taps, n):
-    qs = taps.approxQuantile("loadedAt_s", [i / n for i in range(1, n)], 0.0) if False else None
     ordered = sorted(r[0] for r in taps.select("loadedAt").distinct().collect())
     return [ordered[len(ordered) * i // n] for i in range(1, n)]
 
@@ -45,9 +45,9 @@ def split_feed(spark, taps, folder, n):
     for i in range(n):
         part = taps
         if edges[i] is not None:
-            part = part.where(F.col("loadedAt") > F.lit(edges[i]))
+            part = part.where(F.col("loadedAt") > ntz_literal(edges[i]))
         if edges[i + 1] is not None:
-            part = part.where(F.col("loadedAt") <= F.lit(edges[i + 1]))
+            part = part.where(F.col("loadedAt") <= ntz_literal(edges[i + 1]))
         part.coalesce(1).write.parquet(os.path.join(folder, f"part{i:02d}"))
     return [os.path.join(folder, f"part{i:02d}") for i in range(n)]
 
