@@ -31,7 +31,7 @@ from tapline.storage import Warehouse
 from tapline.operators import calendar as C
 from tapline.operators.keys import bucket_number, distance_miles_km, surrogate_key, url_breakdown as _url_breakdown
 from tapline.operators.reshape import blank_to_null as _blank_to_null, pivot, select_except, unpivot
-from tapline.plans.history import corridor_history as _corridor_history, empty_history, merge_snapshots
+from tapline.plans.history import empty_history, merge_snapshots
 from tapline.plans.incremental import TripStore, refresh
 from tapline.sources.dimensions import extract_corridors as _extract_corridors
 from tapline.sources.dimensions import extract_stops as _extract_stops, publish_dimension_csv
