@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 
 
 def spread_if_narrow(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Round-robin repartition when the input yields fewer partitions than the
-    cluster runs at once.
+    """Round-robin repartition when the input is too few files to keep the
+    cluster busy.
 
-    Unsplittable inputs (one large row group, a compressed text file) arrive
-    as a handful of scan tasks, and every narrow step after the scan would
-    run in those few tasks.  A feed of many files already has enough
-    partitions, and this is then a no-op.  Column pruning passes through the
-    repartition, so only the columns used downstream are moved.
+    A feed delivered as a handful of files (or one unsplittable row group)
+    arrives as a handful of scan tasks, and every narrow step after the scan
+    would run in those few tasks.  A feed of many files is left as it is.
+    The check reads only the file listing (no planning, no job).  Column
+    pruning passes through the repartition, so only the columns used
+    downstream are moved.
     """
     target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df

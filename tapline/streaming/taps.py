@@ -59,9 +59,9 @@ def start_tap_ingest(
         batch.persist()
         try:
             version = new_version()
-            days = merge_taps(store, batch, version)
+            result = merge_taps(store, batch, version)
             if with_daily:
-                refresh_daily(store, days, version)
+                refresh_daily(store, result.days, version)
         finally:
             batch.unpersist()
 
