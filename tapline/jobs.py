@@ -307,6 +307,11 @@ def stop_flow_balance(spark, source_dir):
     return A.stop_flow_balance(trips(spark, source_dir))
 
 
+def transfer_journeys(spark, source_dir):
+    """Trips linked into journeys (next tap-in within an hour of the tap-out)."""
+    return A.transfer_journeys(trips(spark, source_dir))
+
+
 def trips_with_stop_positions(spark, source_dir):
     """Staged taps beside the stop dimension's position of their tap-in stop."""
     joined = attach_stop_positions(staged(spark, source_dir), read_table(spark, source_dir, "stops"))

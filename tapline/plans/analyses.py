@@ -154,3 +154,65 @@ def stop_flow_balance(trips: DataFrame) -> DataFrame:
         F.sum("__b").cast("long").alias("boardings"), F.sum("__a").cast("long").alias("alightings")
     )
     return flows.withColumn("net_flow", F.col("boardings") - F.col("alightings"))
+
+
+def transfer_journeys(trips: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
+    """Link each card's consecutive trips into journeys.
+
+    A trip continues the card's journey when it taps in at or after the
+    previous trip's tap-out and at most ``max_gap_minutes`` later (cards
+    ordered by tap-in time, then transaction id); any other trip starts a new
+    journey.  One row per journey: the card, ``journey_id`` (its first
+    transaction), date and time of the first tap-in, the last leg's tap-out
+    time, legs, transfers, first tap-in stop, last tap-out stop, distinct
+    corridors and total fare.
+
+    A card's sequence is processed per hour of tap-in: the previous tap-out
+    comes from :func:`~tapline.operators.sequence.previous_in_sequence`, the
+    journey start is carried forward inside each hour by a window, and into
+    later hours from a small per-hour table, so one very active card is
+    spread over many tasks.
+    """
+    from pyspark.sql import Window
+
+    from tapline.functions.time import floor_div, micros_since_epoch
+    from tapline.operators.sequence import previous_in_sequence
+
+    order = ["tap_in_time", "transaction_id"]
+    rows = trips.select(
+        "card_id", "transaction_id", "tap_in_time", "tap_out_time", "tap_in_stop_id", "tap_out_stop_id",
+        "corridor_id", "pay_amount",
+    ).withColumn("__seg", floor_div(micros_since_epoch("tap_in_time"), 3_600_000_000))
+    with_prev = previous_in_sequence(rows, ["card_id"], order, "tap_out_time", "__prev_out", F.col("__seg"))
+    prev = F.col("__prev_out")
+    continues = (
+        prev.isNotNull()
+        & (F.col("tap_in_time") >= prev)
+        & (F.col("tap_in_time") <= F.timestamp_add("MINUTE", F.lit(max_gap_minutes), prev))
+    )
+    flagged = with_prev.withColumn("__start", F.when(~continues, F.col("transaction_id")))
+    in_seg = Window.partitionBy("card_id", "__seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = flagged.withColumn("__local", F.last("__start", ignorenulls=True).over(in_seg))
+    key = F.struct(*[F.col(c) for c in order])
+    seg_last = (
+        flagged.where(F.col("__start").isNotNull())
+        .groupBy("card_id", "__seg")
+        .agg(F.max_by("__start", key).alias("__seg_last"))
+    )
+    segs = flagged.select("card_id", "__seg").distinct().join(seg_last, ["card_id", "__seg"], "left")
+    earlier = Window.partitionBy("card_id").orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
+    carry = segs.select("card_id", "__seg", F.last("__seg_last", ignorenulls=True).over(earlier).alias("__carry"))
+    linked = local.join(carry, ["card_id", "__seg"], "left").withColumn(
+        "journey_id", F.coalesce(F.col("__local"), F.col("__carry"))
+    )
+    return linked.groupBy("card_id", "journey_id").agg(
+        F.to_date(F.min("tap_in_time")).alias("journey_date"),
+        F.min("tap_in_time").alias("start_time"),
+        F.max_by("tap_out_time", key).alias("end_time"),
+        F.count(F.lit(1)).alias("legs"),
+        (F.count(F.lit(1)) - 1).alias("transfers"),
+        F.min_by("tap_in_stop_id", key).alias("first_stop_id"),
+        F.max_by("tap_out_stop_id", key).alias("last_stop_id"),
+        F.size(F.collect_set("corridor_id")).cast("long").alias("corridors"),
+        F.sum("pay_amount").alias("total_fare"),
+    )

@@ -110,3 +110,39 @@ def test_sequential_values_and_missing_days(spark):
     )
     assert Q.sequential_values(df, "day", ["k"], 1, "day").count() == 2
     assert [r[0] for r in Q.missing_days(df, "day").collect()] == [d + dt.timedelta(2)]
+
+
+def test_transfer_journeys_against_brute_force(spark):
+    import random
+
+    from tapline.plans.analyses import transfer_journeys
+
+    # Made-up trips: two cards, legs chained across hour boundaries, gaps,
+    # a tap-in before the previous tap-out, and a trip without a tap-out.
+    rng = random.Random(7)
+    rows, t = [], dt.datetime(2023, 4, 3, 6, 0)
+    for i in range(300):
+        card = "hot" if i % 4 else "cold"
+        t += dt.timedelta(minutes=rng.choice([5, 20, 45, 59, 61, 90, 200]))
+        out = None if i % 37 == 0 else t + dt.timedelta(minutes=rng.choice([-3, 10, 25]))
+        rows.append((card, f"T{i:04d}", t, out, f"S{i % 9}", f"S{(i + 3) % 9}", f"C{i % 5}", 3500.0))
+    df = spark.createDataFrame(
+        rows,
+        "card_id string, transaction_id string, tap_in_time timestamp_ntz, tap_out_time timestamp_ntz, "
+        "tap_in_stop_id string, tap_out_stop_id string, corridor_id string, pay_amount double",
+    )
+    got = {(r["card_id"], r["journey_id"]): (r["legs"], r["end_time"], r["last_stop_id"])
+           for r in transfer_journeys(df).collect()}
+    want = {}
+    for card in ("hot", "cold"):
+        seq = sorted([r for r in rows if r[0] == card], key=lambda r: (r[2], r[1]))
+        start, prev_out = None, None
+        for r in seq:
+            cont = prev_out is not None and prev_out <= r[2] <= prev_out + dt.timedelta(minutes=60)
+            if not cont:
+                start = r[1]
+            legs, _, _ = want.get((card, start), (0, None, None))
+            want[(card, start)] = (legs + 1, r[3], r[5])
+            prev_out = r[3]
+    assert got == want
+    assert max(v[0] for v in want.values()) >= 3
