@@ -15,7 +15,9 @@ moving AS (
   FROM valued WINDOW t AS (PARTITION BY corridor_id ORDER BY metric_period ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 ),
 scored AS (
-  SELECT *, (metric_test_value - rolling_average) / nullif(rolling_stddev, 0) AS sigma FROM moving
+  SELECT *, (metric_test_value - rolling_average)
+    / CASE WHEN rolling_stddev > 1e-12 * greatest(1.0, abs(rolling_average)) THEN rolling_stddev END AS sigma
+  FROM moving
 )
 SELECT corridor_id, metric_period AS trip_date, agg_metric_value AS trips, metric_test_value, rolling_average,
   rolling_stddev, sigma

@@ -187,16 +187,26 @@ def distinct_count_equal(df: DataFrame, column: str, other: DataFrame, other_col
     return a.crossJoin(b).withColumn("passed", F.col("left_count") == F.col("right_count"))
 
 
+def _nonzero_deviation(stddev: Column, mean: Column) -> Column:
+    """A deviation that is not zero up to floating error.
+
+    Identical values can leave a standard deviation of about 1e-17 rather
+    than 0; anything below 1e-12 of the mean's magnitude counts as zero, so
+    such groups pass instead of scoring enormous z-values.
+    """
+    return stddev > F.lit(1e-12) * F.greatest(F.lit(1.0), F.abs(mean))
+
+
 def within_n_stdevs(df: DataFrame, column: str, group_by: Sequence[str], sigma: float = 3.0) -> DataFrame:
     """Groups whose sum has a z-score beyond ``sigma`` across groups.
 
     Mean and sample standard deviation are taken over the non-NULL group
-    sums; NULL sums, and every group when the deviation is 0 or undefined,
-    pass.  Columns: keys, ``total``, ``z_score``.
+    sums; NULL sums, and every group when the deviation is 0 (up to floating
+    error) or undefined, pass.  Columns: keys, ``total``, ``z_score``.
     """
     sums = df.groupBy(*group_by).agg(F.sum(column).alias("total"))
     with_stats = with_global_aggregates(sums, __m=F.avg("total"), __s=F.stddev_samp("total"))
-    z = (F.col("total") - F.col("__m")) / F.when(F.col("__s") != 0, F.col("__s"))
+    z = (F.col("total") - F.col("__m")) / F.when(_nonzero_deviation(F.col("__s"), F.col("__m")), F.col("__s"))
     return with_stats.select(*group_by, "total", z.alias("z_score")).where(F.abs("z_score") > sigma)
 
 
@@ -356,7 +366,7 @@ def within_n_moving_stdevs(
         }
     )
     sigma = (F.col("metric_test_value") - F.col("rolling_average")) / F.when(
-        F.col("rolling_stddev") != 0, F.col("rolling_stddev")
+        _nonzero_deviation(F.col("rolling_stddev"), F.col("rolling_average")), F.col("rolling_stddev")
     )
     scored = moving.withColumn("metric_test_sigma", sigma)
     ref = F.to_date(ntz_literal(as_of))

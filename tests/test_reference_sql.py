@@ -22,4 +22,4 @@ def test_job_matches_reference_sql(spark, name, which, sf001, odd_dir):
         columns=expected.columns,
         dtype=object,
     )
-    assert_same_rows(actual, expected, rounding_slack=2)
+    assert_same_rows(actual, expected)
