@@ -64,3 +64,20 @@ def test_dimension_csv_keeps_awkward_values(spark, scratch_dir):
     dim = spark.createDataFrame(made_up, "stop_id string, stop_name string, lat double, lon double")
     published = publish_dimension_csv(dim, "stops", Warehouse(spark, os.path.join(scratch_dir, "awkward")))
     assert rows(published) == rows(dim)
+
+
+def test_ingest_gate_publishes_only_when_it_passes(spark, sf001):
+    from tapline import jobs
+    from tapline.sources.gate import GateFailure
+
+    before = spark.catalog.tableExists("raw.taps") and spark.table("raw.taps").inputFiles()
+    report = {r["rule"]: r for r in jobs.ingest_taps(spark, sf001).collect()}
+    assert not report["min_rows"]["passed"] and report["required_columns"]["passed"]
+    after = spark.catalog.tableExists("raw.taps") and spark.table("raw.taps").inputFiles()
+    assert after == before
+    with pytest.raises(GateFailure, match="min_rows"):
+        jobs.ingest_taps(spark, sf001, strict=True)
+    passed = {r["rule"]: r["passed"] for r in jobs.ingest_taps(spark, sf001, min_rows=1000).collect()}
+    assert all(passed.values())
+    published = spark.table("raw.taps")
+    assert published.count() == read_taps(spark, f"{sf001}/taps.parquet").count()
