@@ -50,7 +50,12 @@ def frequent_values(df: DataFrame, column: str, n: int = 20) -> DataFrame:
 
 
 def duration_quantiles(trips: DataFrame) -> DataFrame:
-    """Exact median and 90th percentile of trip duration per corridor."""
+    """Exact median and 90th percentile of trip duration per corridor.
+
+    The exact percentile keeps a value-to-count map per corridor; durations
+    are whole minutes, so even the busiest corridor holds at most a few
+    thousand entries however many trips it has.
+    """
     q = exact_quantiles(
         trips, ["corridor_id"], "duration_min", {"median_duration_min": 0.5, "p90_duration_min": 0.9}
     )

@@ -12,6 +12,7 @@ from tapline.sources.gate import GateFailure, enforce_gate, gate_report
 
 @pytest.fixture(scope="module")
 def data(spark):
+    # Made-up rows; the addresses are invented for the test.
     rows = [(1, "a", 10.0, "x@y.org"), (2, "a", 20.0, "bad"), (3, "b", None, None), (4, "b", 40.0, " ")]
     return spark.createDataFrame(rows, "id int, g string, v double, s string")
 
