@@ -307,6 +307,11 @@ def stop_flow_balance(spark, source_dir):
     return A.stop_flow_balance(trips(spark, source_dir))
 
 
+def card_fare_profile(spark, source_dir):
+    """Per card, trips at each fare level."""
+    return A.card_fare_profile(trips(spark, source_dir))
+
+
 def transfer_journeys(spark, source_dir):
     """Trips linked into journeys (next tap-in within an hour of the tap-out)."""
     return A.transfer_journeys(trips(spark, source_dir))

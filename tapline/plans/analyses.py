@@ -221,3 +221,29 @@ def transfer_journeys(trips: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
         F.size(F.collect_set("corridor_id")).cast("long").alias("corridors"),
         F.sum("pay_amount").alias("total_fare"),
     )
+
+
+# Fare levels of the network in rupiah: free, the flat fare and the premium fare.
+FARE_LEVELS = {"free_trips": 0.0, "flat_fare_trips": 3500.0, "premium_trips": 20000.0}
+
+
+def card_fare_profile(trips: DataFrame) -> DataFrame:
+    """Per card, trips at each fare level, to tell concession cards from regular ones.
+
+    Columns: ``card_id``, ``trips``, one count per fare level (free, flat
+    3500, premium 20000), ``other_fare_trips`` (any other recorded fare),
+    ``unknown_fare_trips`` (no fare recorded), ``total_spent`` and
+    ``free_share`` (free trips over trips).  One aggregation, combined
+    map-side, so a very active card costs no more than any other.
+    """
+    fare = F.col("pay_amount")
+    levels = list(FARE_LEVELS.values())
+    counts = [F.count_if(fare == F.lit(v)).alias(name) for name, v in FARE_LEVELS.items()]
+    out = trips.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        *counts,
+        F.count_if(fare.isNotNull() & ~fare.isin(levels)).alias("other_fare_trips"),
+        F.count_if(fare.isNull()).alias("unknown_fare_trips"),
+        F.sum("pay_amount").alias("total_spent"),
+    )
+    return out.withColumn("free_share", F.col("free_trips") / F.col("trips"))
