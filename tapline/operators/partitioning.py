@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster; the shuffle partition setting when the
+    session exposes no SparkContext (as with Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def spread_if_narrow(df: DataFrame, minimum: int | None = None) -> DataFrame:
@@ -16,7 +25,7 @@ def spread_if_narrow(df: DataFrame, minimum: int | None = None) -> DataFrame:
     pruning passes through the repartition, so only the columns used
     downstream are moved.
     """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    target = minimum or default_parallelism(df.sparkSession)
     if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df

@@ -24,26 +24,25 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session; when unset, a folder under the SQL warehouse is
-    used and registered as the checkpoint folder.
+    Read from the session (``spark.checkpoint.dir``); when unset, a folder
+    under the SQL warehouse is used and, where the session exposes its
+    SparkContext, registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(configured)
+        if context is not None:
+            context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def default_root(spark: SparkSession) -> str:
     """Default storage root for published tables."""
     return checkpoint_root(spark) + "/tapline"
