@@ -8,6 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.llm.embeddings import near_vectors
+from tapline.llm.language import identify_languages
 from tapline.llm.mixing import mix_sources
 from tapline.llm.simhash import near_copies
 from tapline.llm.token_counts import count_tokens
@@ -28,6 +30,16 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_tokens(_table(spark, source_dir, "documents"), model)
 
 
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones."""
+    return identify_languages(_table(spark, source_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return near_vectors(_table(spark, source_dir, "embeddings"))
+
+
 def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints lie within four bits."""
     found = near_copies(_table(spark, source_dir, "documents"))
