@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapline.llm.joins import sized
 from tapline.llm.text import word_count
 
 #: Slices of the draws; each is ordered by one task, a source at a time.
@@ -101,6 +102,7 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_ep
     last = s.join(t, F.expr("s.source <=> t.source AND s.before < t.rest AND t.rest <= s.before + s.words")).select(
         F.col("s.source").alias("source"), "slice", "before", "rest"
     )
+    last = sized(last)
     d, e = sliced.alias("d"), last.alias("e")
     ending = d.join(e, F.expr("d.source <=> e.source AND d.slice = e.slice")).select(
         F.col("d.source").alias("source"), "mix_size", "mix_draw", "mix_id", "before", "rest"
@@ -124,6 +126,7 @@ def apply_mix(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds ``mix_copies``, how often the mix takes each document, to rows of
     :func:`with_draws`, with its source's ``source_size`` and ``target``."""
     extra = F.coalesce(F.struct("mix_draw", "mix_id") <= F.col("cut"), F.lit(False)).cast("long")
+    plan = sized(plan)
     joined = drawn.join(plan, drawn["source"].eqNullSafe(plan["plan_source"]))
     return joined.withColumn("mix_copies", F.col("epochs") + extra).drop("plan_source", "epochs", "cut")
 
