@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.llm.decontamination import find_leaks
 from tapline.llm.embeddings import near_vectors
 from tapline.llm.language import identify_languages
 from tapline.llm.mixing import mix_sources
@@ -35,6 +36,11 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return identify_languages(_table(spark, source_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test items that stand in the documents."""
+    return find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
 def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more."""
     return near_vectors(_table(spark, source_dir, "embeddings"))
