@@ -151,7 +151,8 @@ def leaked_items(text: Column, index: ItemIndex) -> Column:
         for batch in texts:
             yield pd.Series([[dict(zip(("item_id", "score", "question", "answer", "word"), x, strict=True)) for x in index.search(t)] for t in batch], dtype=object)
 
-    return search(text)
+    # Otherwise the optimiser would search a second time to leave out empty arrays.
+    return search.asNondeterministic()(text)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

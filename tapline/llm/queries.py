@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tapline.llm.decontamination import find_leaks
 from tapline.llm.embeddings import near_vectors
 from tapline.llm.language import identify_languages
+from tapline.llm.licenses import scan_licenses
 from tapline.llm.mixing import mix_sources
+from tapline.llm.secrets import find_secrets
 from tapline.llm.simhash import near_copies
 from tapline.llm.token_counts import count_tokens
 
@@ -41,6 +43,16 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
 
 
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets and linked credentials in every document."""
+    return find_secrets(_table(spark, source_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan_licenses(_table(spark, source_dir, "documents"))
+
+
 def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more."""
     return near_vectors(_table(spark, source_dir, "embeddings"))
