@@ -36,9 +36,6 @@ ENDPOINT = r"(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-
 SCOPE = 400
 
 KINDS = ("assign", "access", "hex", "identifier", "key", "endpoint")
-#: One pass that tells whether any of the above can match.
-ANY = "|".join([NAMES + r"""["']?\x20*[:=]""", "AKIA", HEX, IDENTIFIER, KEY, ENDPOINT])
-
 FOUND = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -72,7 +69,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     goes on after it.  Null texts count as empty; repeated rows are repeated;
     extra columns are ignored.
     """
-    text = F.when(F.col("text").rlike(ANY), F.col("text")).otherwise(F.lit(""))
+    text = F.col("text")
+    # Every finding needs one of these, be it as the counterpart.
+    some = F.contains(text, F.lit("AKIA")) | text.rlike(HEX) | text.rlike(ASSIGN) | text.rlike(KEY)
+    text = F.when(some, text).otherwise(F.lit(""))
     assigned = F.filter(match_spans(F.col("hit_text"), ASSIGN), lambda s: F.length(F.regexp_extract(s["hit"], ASSIGN, 1)) >= SHORTEST_VALUE)
     found = {
         "assign": _of_kind(assigned, "assign"),
