@@ -12,6 +12,7 @@ from tapline.llm.decontamination import find_leaks
 from tapline.llm.embeddings import near_vectors
 from tapline.llm.language import identify_languages
 from tapline.llm.licenses import scan_licenses
+from tapline.llm.line_templates import drop_recurring
 from tapline.llm.mixing import mix_sources
 from tapline.llm.secrets import find_secrets
 from tapline.llm.simhash import near_copies
@@ -62,3 +63,9 @@ def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints lie within four bits."""
     found = near_copies(_table(spark, source_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without the passages that recur across documents,
+    and the number of words dropped."""
+    return drop_recurring(_table(spark, source_dir, "documents").select("doc_id", "text"), report="dropped_words")
