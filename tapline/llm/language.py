@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapline.llm.joins import sized
+
 #: Trigrams are counted in this many hashed slots, which bounds the model.
 SLOTS = 1 << 15
 #: Labelled documents learned from, per language; those with the smallest
@@ -114,7 +116,8 @@ def learn_languages(labelled: DataFrame, docs_each: int = LEARNED_DOCS) -> Langu
     labelled = labelled.filter("lang is not null and text is not null")
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(first)).filter(F.col("place") <= docs_each)
-    sample = labelled.select("doc_id", "lang", "text").join(chosen.select("doc_id", "lang").distinct(), ["doc_id", "lang"], "left_semi")
+    chosen = sized(chosen.select("doc_id", "lang").distinct())
+    sample = labelled.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
