@@ -67,13 +67,11 @@ def trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return _enrich(staged(spark, source_dir))
 
 
-def stored_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trips written once to shared storage, for jobs that read them several times.
-
-    Each use then scans the stored (column-pruned, date-partitioned) table
-    instead of repeating the de-duplication shuffle.
-    """
-    return publish_trips(taps(spark, source_dir), Warehouse(spark))
+def trips_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips for jobs that read them several times: computed once and kept in
+    the cluster's checkpoint folder; no published table changes."""
+    checkpoint_root(spark)
+    return trips(spark, source_dir).checkpoint()
 
 
 def _mart(spark, source_dir, name):
@@ -99,9 +97,8 @@ def enrich_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _published_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    wh = Warehouse(spark)
-    stored = publish_trips(taps(spark, source_dir), wh)
-    return publish_mart(stored, name, wh)
+    """One mart straight from the taps; the stored trips stay as they are."""
+    return publish_mart(trips(spark, source_dir), name, Warehouse(spark))
 
 
 def daily_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,7 +148,7 @@ def validate_clean_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """All 62 rules of the build over staging, dimensions, trips and marts."""
-    t = stored_trips(spark, source_dir)
+    t = trips_once(spark, source_dir)
     tables = {
         "clean_taps": t.select(*CLEAN_COLUMNS),
         "stops": read_table(spark, source_dir, "stops"),
@@ -164,7 +161,7 @@ def validate_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_assertions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Corridors with negative revenue and stops scoring outside 0-100."""
-    t = stored_trips(spark, source_dir)
+    t = trips_once(spark, source_dir)
     neg = M.corridor_stats(t).where(F.col("total_revenue") < 0).select(
         F.lit("negative_revenue").alias("check"), F.col("corridor_id").alias("id"), F.col("total_revenue").alias("value")
     )
@@ -220,7 +217,7 @@ def stop_score_percentile(spark, source_dir):
 
 def network_kpis(spark, source_dir):
     """Headline network figures in one row."""
-    t = stored_trips(spark, source_dir)
+    t = trips_once(spark, source_dir)
     return R.network_kpis(M.daily_ridership(t), M.corridor_stats(t), t)
 
 
@@ -404,7 +401,7 @@ def corridor_direction_variety(spark, source_dir):
 
 def mart_reconciliation(spark, source_dir):
     """Trips per date in the trips table against the daily mart."""
-    t = stored_trips(spark, source_dir)
+    t = trips_once(spark, source_dir)
     left = t.groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"))
     right = M.daily_ridership(t).groupBy("trip_date").agg(F.sum("total_trips").cast("long").alias("mart_trips"))
     joined = left.join(right, "trip_date", "full")
@@ -647,13 +644,11 @@ def date_dimension(spark, source_dir):
 
 
 def fiscal_calendar(spark, source_dir):
-    """52/53-week fiscal years with 4-5-4 periods around the feed's years.
-
-    One calendar year on each side is included so the feed's fiscal years
-    have their start and end weeks.
-    """
-    dim = C.date_dimension(C.dates_between(_feed_years(spark, source_dir, 1, 1), "lo", "hi"))
-    return C.fiscal_periods(dim)
+    """The fiscal years the feed falls in, whole: 52 or 53 weeks in 4-5-4 periods."""
+    ends = taps(spark, source_dir).agg(F.to_date(F.min("tapInTime")).alias("lo"), F.to_date(F.max("tapInTime")).alias("hi"))
+    first = C.fiscal_year_dates(ends.select(F.col("lo").alias("date_day"))).select(F.col("fiscal_year_start_date").alias("lo"))
+    last = C.fiscal_year_dates(ends.select(F.col("hi").alias("date_day"))).select(F.col("fiscal_year_end_date").alias("hi"))
+    return C.fiscal_periods(C.dates_between(first.crossJoin(last), "lo", "hi"))
 
 
 # ------------------------------------------------------------- reshaping
@@ -691,16 +686,10 @@ def overlapping_card_trips(spark, source_dir):
     )
 
 
-def daily_volume_anomalies(spark, source_dir, test_periods: int = 31):
-    """Corridor-days whose log-differenced volume leaves three moving deviations of the prior week."""
-    out = Q.within_n_moving_stdevs(
-        trips(spark, source_dir), F.lit(1), "trip_date", ["corridor_id"], AS_OF.date(),
-        lookback_periods=1, trend_periods=7, test_periods=test_periods, sigma_threshold=3.0,
-    )
-    return out.select(
-        "corridor_id", F.col("metric_period").alias("trip_date"), F.col("agg_metric_value").alias("trips"),
-        "metric_test_value", "rolling_average", "rolling_stddev", F.col("metric_test_sigma").alias("sigma"),
-    )
+def daily_volume_anomalies(spark, source_dir):
+    """Corridor-days whose growth in trips leaves three deviations of the week before."""
+    found = Q.unusual_days(trips(spark, source_dir), F.lit(1), "trip_date", ["corridor_id"])
+    return found.withColumnsRenamed({"day": "trip_date", "total": "trips"})
 
 
 def id_format_checks(spark, source_dir):
@@ -710,8 +699,8 @@ def id_format_checks(spark, source_dir):
         t,
         {
             "trans_id_length": ("transID", F.length("transID") != 13),
-            "card_id_digits": ("payCardID", ~F.col("payCardID").rlike("^[0-9]{16}$")),
-            "stop_id_format": ("tapInStops", ~F.col("tapInStops").rlike("^H[0-9]{5}$")),
+            "card_id_digits": ("payCardID", ~F.col("payCardID").rlike(r"^[0-9]{16}\z")),
+            "stop_id_format": ("tapInStops", ~F.col("tapInStops").rlike(r"^H[0-9]{5}\z")),
         },
     )
 
@@ -756,7 +745,7 @@ def corridor_history(spark, source_dir):
     """Corridor validity ranges, built in two merges of the daily snapshots.
 
     The first merge takes the snapshots up to the middle day, the second all
-    of them (days already merged are ignored), and each result is stored as
+    of them (days already merged change nothing), and each result is stored as
     a new version of ``history.corridor_history``.
     """
     snaps = read_table(spark, source_dir, "corridor_snapshots")
@@ -779,12 +768,14 @@ def incremental_daily_ridership(spark, source_dir):
     cut = _midpoint(raw, "loadedAt")
     if cut is not None:
         refresh(store, raw, upto=cut)
-    return refresh(store, raw)
+    stored = refresh(store, raw)
+    return _mart(spark, source_dir, "daily_ridership").limit(0) if stored is None else stored
 
 
 def _stream_all(spark, source_dir, with_daily):
     store = _fresh_store(spark, "streams")
-    stream = read_tap_stream(spark, source_dir, file_glob="taps.parquet")
+    # The table is a file or a folder of part files; both are read whole.
+    stream = read_tap_stream(spark, table_path(source_dir, "taps"))
     query = start_tap_ingest(stream, store, f"{store.root}/_checkpoint", with_daily=with_daily)
     query.awaitTermination()
     return store
@@ -792,9 +783,11 @@ def _stream_all(spark, source_dir, with_daily):
 
 def streaming_trip_ingest(spark, source_dir):
     """Trips kept current from the tap stream; returns the trips table after the stream drains."""
-    return _stream_all(spark, source_dir, with_daily=False).trips()
+    stored = _stream_all(spark, source_dir, with_daily=False).trips()
+    return trips(spark, source_dir).limit(0) if stored is None else stored
 
 
 def streaming_daily_ridership(spark, source_dir):
     """Daily mart kept current from the tap stream; returns it after the stream drains."""
-    return _stream_all(spark, source_dir, with_daily=True).daily_ridership()
+    stored = _stream_all(spark, source_dir, with_daily=True).daily_ridership()
+    return _mart(spark, source_dir, "daily_ridership").limit(0) if stored is None else stored

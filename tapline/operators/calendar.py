@@ -170,89 +170,63 @@ def date_dimension(days: DataFrame, date: str = "date_day") -> DataFrame:
     )
 
 
+def fiscal_year_close(year: Column, month: int = 12, week_start_day: int = 1) -> Column:
+    """Last day of the fiscal year that closes around the end of ``month``.
+
+    It is the last day of a week, and the one nearest the month's end: never
+    more than three days off, so it is found by stepping back from three days
+    after the month's end to the end of a week.
+    """
+    latest = F.date_add(F.last_day(F.make_date(year, F.lit(month), F.lit(1))), 3)
+    return F.date_sub(latest, F.pmod(F.dayofweek(latest) - week_start_day + 1, F.lit(7)))
+
+
 def fiscal_year_dates(
     dim: DataFrame, year_end_month: int = 12, week_start_day: int = 1, shift_year: int = 1
 ) -> DataFrame:
-    """52/53-week fiscal years over a date dimension.
-
-    Weeks start on ``week_start_day`` (1 = Sunday, as ``day_of_week``).
-    Among the weeks starting in ``year_end_month``, the one whose end lies
-    closest to the month's last day closes the fiscal year (ties keep every
-    closest week); a year starts the day after the previous year's close, so
-    the first year in the range has no start and drops out.  Fiscal year
-    number = calendar year - ``shift_year``.
+    """Fiscal year and week of every ``date_day``; years have 52 or 53 weeks.
 
-    The year-close table has one row per year, so it is broadcast for the
-    range join; each day finds its week by an equi-join on the week start.
+    Weeks start on ``week_start_day`` (1 = Sunday).  A day after the close of
+    its calendar year belongs to the next fiscal year, one up to the close of
+    the year before to the previous.  A fiscal year bears the number of the
+    calendar year it closes in, less ``shift_year``.  All of it is arithmetic
+    on the day itself, so any range of days can be labelled.
     """
-    weeks = dim.where(F.col("day_of_week") == week_start_day).select(
-        F.col("year_number"), F.col("month_of_year"),
-        F.col("date_day").alias("week_start_date"), F.date_add("date_day", 6).alias("week_end_date"),
-    )
-    month_ends = (
-        dim.where(F.col("month_of_year") == year_end_month)
-        .select((F.col("year_number") - shift_year).alias("fiscal_year_number"), "month_end_date")
-        .distinct()
-    )
-    year_week_ends = (
-        weeks.where(F.col("month_of_year") == year_end_month)
-        .select((F.col("year_number") - shift_year).alias("fiscal_year_number"), "week_end_date")
-        .distinct()
-    )
-    closest = year_week_ends.join(month_ends, "fiscal_year_number").withColumn(
-        "__rank",
-        F.rank().over(
-            Window.partitionBy("fiscal_year_number").orderBy(
-                F.abs(F.datediff("month_end_date", "week_end_date"))
-            )
-        ),
-    ).where("__rank = 1")
-    ranges = closest.select(
-        "fiscal_year_number",
-        F.date_add(F.lag("week_end_date").over(Window.orderBy("week_end_date")), 1).alias("fiscal_year_start_date"),
-        F.col("week_end_date").alias("fiscal_year_end_date"),
-    )
-    days = dim.select(
+    day, year = F.col("date_day"), F.year("date_day")
+
+    def close(of: Column) -> Column:
+        return fiscal_year_close(of, year_end_month, week_start_day)
+
+    closing = F.when(day > close(year), year + 1).when(day <= close(year - 1), year - 1).otherwise(year)
+    labelled = dim.select("date_day", closing.alias("closing"))
+    start = F.date_add(close(F.col("closing") - 1), 1)
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) - week_start_day, F.lit(7)))
+    return labelled.select(
         "date_day",
-        F.date_sub("date_day", F.pmod(F.col("day_of_week") - F.lit(week_start_day), F.lit(7))).alias("__wstart"),
-    )
-    in_year = days.join(
-        F.broadcast(ranges),
-        (F.col("date_day") >= F.col("fiscal_year_start_date")) & (F.col("date_day") <= F.col("fiscal_year_end_date")),
-    )
-    with_week = in_year.join(
-        weeks.select("week_start_date", "week_end_date"), in_year["__wstart"] == weeks["week_start_date"]
-    )
-    fw = F.dense_rank().over(Window.partitionBy("fiscal_year_number").orderBy("week_start_date"))
-    return with_week.select(
-        "date_day", "fiscal_year_number", "fiscal_year_start_date", "fiscal_year_end_date",
-        "week_start_date", "week_end_date", fw.cast("int").alias("fiscal_week_of_year"),
+        (F.col("closing") - shift_year).cast("int").alias("fiscal_year_number"),
+        start.alias("fiscal_year_start_date"),
+        close(F.col("closing")).alias("fiscal_year_end_date"),
+        week.alias("week_start_date"),
+        F.date_add(week, 6).alias("week_end_date"),
+        (F.floor(F.datediff(day, start) / 7) + 1).cast("int").alias("fiscal_week_of_year"),
     )
 
 
 def fiscal_periods(
     dim: DataFrame, year_end_month: int = 12, week_start_day: int = 1, shift_year: int = 1
 ) -> DataFrame:
-    """4-5-4 periods in 13-week quarters on top of :func:`fiscal_year_dates`.
-
-    Week 53 joins the last period; adds the week of the period, the period
-    number (1-12), the quarter (1-4) and the period of the quarter (1-3).
-    """
-    fy = fiscal_year_dates(dim, year_end_month, week_start_day, shift_year)
-    fw = F.col("fiscal_week_of_year")
-    w13 = F.pmod(fw - 1, F.lit(13))
-    quarter = F.least(F.floor((fw - 1) / 13.0), F.lit(3)).cast("int")
-    period_of_quarter = (
-        F.when(fw == 53, 3).when(w13.between(0, 3), 1).when(w13.between(4, 8), 2).when(w13.between(9, 12), 3)
-    )
-    staged = fy.withColumns(
-        {"quarter_number": quarter, "period_of_quarter": period_of_quarter.cast("int")}
-    ).withColumn("fiscal_period_number", (F.col("quarter_number") * 3 + F.col("period_of_quarter")).cast("int"))
-    wop = F.dense_rank().over(Window.partitionBy("fiscal_period_number").orderBy("fiscal_week_of_year"))
-    return staged.select(
+    """Quarters of 13 weeks in periods of 4, 5 and 4 weeks; a 53rd week is
+    the fifth of the year's last period."""
+    years = fiscal_year_dates(dim, year_end_month, week_start_day, shift_year)
+    quarter = F.least(F.floor((F.col("fiscal_week_of_year") - 1) / 13), F.lit(3)).cast("int")
+    weeks = years.withColumn("quarter", quarter).withColumn("week", F.col("fiscal_week_of_year") - F.col("quarter") * 13)
+    week = F.col("week")
+    period = F.when(week <= 4, 1).when(week <= 9, 2).otherwise(3)
+    before = F.when(week <= 4, 0).when(week <= 9, 4).otherwise(9)
+    return weeks.select(
         "date_day", "fiscal_year_number", "week_start_date", "week_end_date", "fiscal_week_of_year",
-        wop.cast("int").alias("fiscal_week_of_period"),
-        "fiscal_period_number",
-        (F.col("quarter_number") + 1).cast("int").alias("fiscal_quarter_number"),
-        F.col("period_of_quarter").alias("fiscal_period_of_quarter"),
+        (week - before).cast("int").alias("fiscal_week_of_period"),
+        (F.col("quarter") * 3 + period).cast("int").alias("fiscal_period_number"),
+        (F.col("quarter") + 1).cast("int").alias("fiscal_quarter_number"),
+        period.cast("int").alias("fiscal_period_of_quarter"),
     )

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tapline.operators.partitioning import spread_if_narrow
-
 
 def file_position(df: DataFrame) -> tuple[Column, Column] | None:
     """Source file and row position of each row, when the rows come straight
@@ -23,43 +21,21 @@ def file_position(df: DataFrame) -> tuple[Column, Column] | None:
 def latest_versions(
     df: DataFrame, key: str | Sequence[str], version_col: str, position: tuple[Column, Column] | None = None
 ) -> DataFrame:
-    """Keep, per key, the latest version: greatest ``version_col``, then the
-    row delivered last (greatest file, then row position in the file).
-
-    When the rows carry a position (given, or read from Parquet metadata)
-    the work is split in two so that only the columns used downstream are
-    read and shuffled: a small aggregate finds each key's winning
-    (version, file, row), and a left-semi join keeps the matching rows.  The
-    aggregate combines map-side, so repeated keys and groups of copies
-    shrink before the shuffle; a key holding a large share of rows is then
-    split by adaptive execution's skew handling in the join.  An input with
-    fewer partitions than the cluster's parallelism is spread first.
+    """Keep exactly one row per key: the one with the greatest ``version_col``.
 
-    Without a position the whole row is aggregated instead (``max`` of a
-    struct led by the version), which breaks ties by the greatest row.
-    Output columns and types are those of the input, in order.
+    One scan and one shuffle of the columns used downstream; each task keeps
+    only its best row of a key before the shuffle, so groups of copies and hot
+    keys shrink there.  Rows of equal version are told apart by their file and
+    row (given, or read from Parquet metadata) where there is one, so that
+    repeated runs keep the same row; otherwise any of them stays.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cols = df.columns
     position = position if position is not None else file_position(df)
+    order = [F.col(f"`{version_col}`").desc_nulls_last()]
     if position is not None:
-        order = F.struct(
-            F.col(f"`{version_col}`").alias("v"), position[0].alias("f"), position[1].alias("r")
-        )
-        keyed = spread_if_narrow(df.withColumn("__arrival", order))
-        winners = keyed.groupBy(*keys).agg(F.max("__arrival").alias("__arrival"))
-        # One winner per key: as large as the key set, so it is joined by a
-        # sort-merge join (whose skewed partitions adaptive execution splits),
-        # never broadcast.
-        winners = winners.hint("merge")
-        return keyed.join(winners, on=[*keys, "__arrival"], how="left_semi").select(
-            *[F.col(f"`{c}`") for c in cols]
-        )
-    ordered = F.struct(
-        F.col(f"`{version_col}`").alias("__version"), *[F.col(f"`{c}`").alias(c) for c in cols]
-    )
-    picked = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.max(ordered).alias("__row"))
-    return picked.select(*[F.col("__row").getField(c).alias(c) for c in cols])
+        order += [F.xxhash64(position[0]).desc(), position[1].desc()]
+    latest = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order)
+    return df.withColumn("__place", F.row_number().over(latest)).where("__place = 1").drop("__place")
 
 
 def deduplicate(

@@ -29,12 +29,15 @@ def _neighbour(df, partition_by, order_by, value, out, segment, forward: bool) -
         {"__inner": shift(value).over(w_inner), "__edge_row": shift(F.lit(1)).over(w_inner).isNull()}
     )
     # The first (or last) row of each segment under the full order.
-    rank_key = F.struct(*[F.col(c) for c in order_by])
+    rank_key = F.struct(*[x for c in order_by for x in (F.col(c).isNull(), F.col(c))])
     edge = F.min_by(value, rank_key) if forward else F.max_by(value, rank_key)
     edges = with_seg.groupBy(*keys, seg).agg(edge.alias("__edge"))
     seg_order = Window.partitionBy(*keys).orderBy(F.col(seg).asc_nulls_last())
-    across = edges.select(*keys, seg, shift("__edge").over(seg_order).alias("__across"))
-    joined = with_inner.join(across, on=[*keys, seg], how="left")
+    names = {c: f"__of_{c}" for c in [*keys, seg]}
+    across = edges.select(*[F.col(c).alias(n) for c, n in names.items()], shift("__edge").over(seg_order).alias("__across"))
+    # A NULL key is a sequence of its own.
+    same = [with_inner[c].eqNullSafe(across[n]) for c, n in names.items()]
+    joined = with_inner.join(across, on=same, how="left")
     # A segment's edge row has no neighbour inside the segment; it takes the
     # neighbouring segment's edge value.
     result = F.when(F.col("__edge_row"), F.col("__across")).otherwise(F.col("__inner"))

@@ -7,18 +7,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tapline.storage import checkpoint_root
+
 
 def with_global_aggregates(df: DataFrame, **aggs: Column) -> DataFrame:
     """Attach one-row aggregates of ``df`` to every row of ``df``.
 
-    The aggregate is a single row, so broadcasting it is always safe.  A hash
-    over every column is aggregated alongside, which keeps the aggregate's
-    input plan identical to ``df``'s own plan; Spark then reuses the
-    exchange, and ``df`` is computed (and its input scanned) once.
+    ``df`` is computed once and kept in the cluster's checkpoint folder, from
+    where both its rows and their aggregate are read; it is meant for rows
+    that are small beside what they were made from.  The aggregate is a
+    single row, so broadcasting it is always safe.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    stats = df.agg(*[c.alias(n) for n, c in aggs.items()], F.max(F.hash(*cols)).alias("__plan_key"))
-    return df.crossJoin(F.broadcast(stats.drop("__plan_key")))
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint()
+    return rows.crossJoin(F.broadcast(rows.agg(*[c.alias(n) for n, c in aggs.items()])))
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str = "n") -> DataFrame:

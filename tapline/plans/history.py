@@ -3,10 +3,11 @@
 A version is a maximal run of consecutive snapshots of one corridor with
 equal (name, fare class, active flag); days without a snapshot do not break
 a run.  ``valid_to`` is the first day of the next version, NULL for the
-current one.  :func:`merge_snapshots` folds new snapshot days into a stored
-history: changed current versions are closed and new ones opened, and a
-snapshot day at or before a corridor's last merged day is ignored, so
-re-running a merge changes nothing.
+current one.  :func:`merge_snapshots` folds snapshot days into a stored
+history: changed current versions are closed and new ones opened.  Every
+version keeps the days it was seen on, so a day that arrives late, between
+days merged before it, splits a version where it has to, and merging the days
+in any order, or again, gives the same history.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 ATTRIBUTES = ["corridor_name", "fare_class", "is_active"]
 HISTORY_COLUMNS = ["corridor_id", *ATTRIBUTES, "valid_from", "valid_to"]
 
-# Stored history: the output columns plus the last snapshot day merged per version.
+# Stored history: the output columns plus the snapshot days of each version.
 STORED_SCHEMA = T.StructType(
     [
         T.StructField("corridor_id", T.StringType()),
@@ -25,7 +26,7 @@ STORED_SCHEMA = T.StructType(
         T.StructField("is_active", T.BooleanType()),
         T.StructField("valid_from", T.DateType()),
         T.StructField("valid_to", T.DateType()),
-        T.StructField("last_seen", T.DateType()),
+        T.StructField("seen", T.ArrayType(T.DateType())),
     ]
 )
 
@@ -35,7 +36,7 @@ def empty_history(spark: SparkSession) -> DataFrame:
 
 
 def _runs(points: DataFrame) -> DataFrame:
-    """Versions from per-corridor points (corridor, attributes, day, last_seen).
+    """Versions from per-corridor points (corridor, attributes, day).
 
     A window per corridor over its snapshot days (one row per day), which is
     bounded by the calendar, not by data volume.
@@ -48,33 +49,26 @@ def _runs(points: DataFrame) -> DataFrame:
     flagged = points.withColumn("__new", (first | changed).cast("int"))
     numbered = flagged.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     runs = numbered.groupBy("corridor_id", "__run", *ATTRIBUTES).agg(
-        F.min("day").alias("valid_from"), F.max("last_seen").alias("last_seen")
+        F.min("day").alias("valid_from"), F.sort_array(F.collect_set("day")).alias("seen")
     )
     nxt = F.lead("valid_from").over(Window.partitionBy("corridor_id").orderBy("valid_from"))
-    return runs.select("corridor_id", *ATTRIBUTES, "valid_from", nxt.alias("valid_to"), "last_seen")
+    return runs.select("corridor_id", *ATTRIBUTES, "valid_from", nxt.alias("valid_to"), "seen")
 
 
 def merge_snapshots(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Fold snapshot rows into a stored history (see the module notes).
 
-    Closed versions are kept as they are; each corridor's current version
-    re-enters as a point at its ``valid_from`` and is extended, closed or
-    followed by the new days' runs.
+    Versions of corridors without a new snapshot are kept as they are; the
+    others are laid out anew from the days they hold and the new ones.
     """
     snaps = snapshots.select("corridor_id", *ATTRIBUTES, F.col("snapshot_date").alias("day")).distinct()
-    closed = history.where(F.col("valid_to").isNotNull())
-    current = history.where(F.col("valid_to").isNull())
-    seen = current.select(F.col("corridor_id").alias("__id"), F.col("last_seen").alias("__seen"))
-    fresh = snaps.join(seen, snaps["corridor_id"] == seen["__id"], "left").where(
-        F.col("__seen").isNull() | (F.col("day") > F.col("__seen"))
-    )
-    points = current.select("corridor_id", *ATTRIBUTES, F.col("valid_from").alias("day"), "last_seen").unionByName(
-        fresh.select("corridor_id", *ATTRIBUTES, "day", F.col("day").alias("last_seen"))
-    )
-    return closed.select(*STORED_SCHEMA.fieldNames()).unionByName(_runs(points))
+    touched = snaps.select("corridor_id").distinct()
+    kept = history.join(touched, "corridor_id", "left_anti").select(*STORED_SCHEMA.fieldNames())
+    known = history.join(touched, "corridor_id", "left_semi").select("corridor_id", *ATTRIBUTES, F.explode("seen").alias("day"))
+    return kept.unionByName(_runs(known.unionByName(snaps).distinct()))
 
 
 def corridor_history(snapshots: DataFrame) -> DataFrame:
     """Validity ranges built from all snapshots at once."""
     snaps = snapshots.select("corridor_id", *ATTRIBUTES, F.col("snapshot_date").alias("day")).distinct()
-    return _runs(snaps.withColumn("last_seen", F.col("day"))).select(*HISTORY_COLUMNS)
+    return _runs(snaps).select(*HISTORY_COLUMNS)

@@ -73,8 +73,8 @@ def stop_performance(trips: DataFrame, volume_weight: float = 0.5, revenue_weigh
     unrounded parts.  A zero or undefined range makes its scores NULL.
 
     The range is a one-row global aggregate of the stop rows, broadcast back
-    (the only data broadcast is that single row); the stop aggregation itself
-    runs once, its shuffle reused by the range.
+    (the only data broadcast is that single row); the trips are aggregated
+    once, and the range is taken from the kept stop rows.
     """
     stops = (
         trips.where(F.col("tap_in_stop_id").isNotNull())

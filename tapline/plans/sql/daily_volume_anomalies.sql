@@ -1,26 +1,17 @@
 -- uses: trips
 WITH daily AS (
-  SELECT corridor_id, trip_date AS metric_period, count(*) AS agg_metric_value FROM trips GROUP BY corridor_id, trip_date
+  SELECT corridor_id, trip_date, count(*) AS trips FROM trips GROUP BY corridor_id, trip_date
 ),
-valued AS (
-  SELECT *,
-    CASE WHEN agg_metric_value > 0 THEN ln(agg_metric_value) ELSE 0 END
-    - CASE WHEN lag(agg_metric_value) OVER w > 0 THEN ln(lag(agg_metric_value) OVER w) ELSE 0 END AS metric_test_value
-  FROM daily WINDOW w AS (PARTITION BY corridor_id ORDER BY metric_period)
+grown AS (
+  SELECT *, ln(trips) - ln(lag(trips) OVER (PARTITION BY corridor_id ORDER BY trip_date)) AS growth FROM daily
 ),
-moving AS (
-  SELECT *,
-    avg(metric_test_value) OVER t AS rolling_average,
-    stddev_samp(metric_test_value) OVER t AS rolling_stddev
-  FROM valued WINDOW t AS (PARTITION BY corridor_id ORDER BY metric_period ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+judged AS (
+  SELECT *, avg(growth) OVER t AS usual_growth, stddev_samp(growth) OVER t AS deviation
+  FROM grown
+  WINDOW t AS (PARTITION BY corridor_id ORDER BY trip_date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
 ),
 scored AS (
-  SELECT *, (metric_test_value - rolling_average)
-    / CASE WHEN rolling_stddev > 1e-12 * greatest(1.0, abs(rolling_average)) THEN rolling_stddev END AS sigma
-  FROM moving
+  SELECT *, (growth - usual_growth) / CASE WHEN deviation > 1e-12 * greatest(1.0, abs(usual_growth)) THEN deviation END AS sigma
+  FROM judged
 )
-SELECT corridor_id, metric_period AS trip_date, agg_metric_value AS trips, metric_test_value, rolling_average,
-  rolling_stddev, sigma
-FROM scored
-WHERE metric_period >= DATE '2023-05-01' - 31 AND metric_period < DATE '2023-05-01'
-  AND NOT (sigma >= -3 AND sigma <= 3)
+SELECT corridor_id, trip_date, trips, growth, usual_growth, deviation, sigma FROM scored WHERE abs(sigma) > 3

@@ -1,57 +1,23 @@
-WITH bounds AS (
-  SELECT make_date(CAST(year(min(tapInTime)) AS INTEGER) - 1, 1, 1) AS lo,
-         make_date(CAST(year(max(tapInTime)) AS INTEGER) + 1, 12, 31) AS hi
-  FROM taps
-),
+WITH closes AS (
+  -- Saturdays within three days of the end of December.
+  SELECT CAST(s AS DATE) AS closed, CAST(year(s - INTERVAL 5 DAY) AS INTEGER) AS closing
+  FROM (SELECT min(tapInTime) AS lo, max(tapInTime) AS hi FROM taps),
+    generate_series(date_trunc('year', lo) - INTERVAL 2 YEAR, date_trunc('year', hi) + INTERVAL 3 YEAR, INTERVAL 1 DAY) AS g(s)
+  WHERE dayofweek(s) = 6 AND (month(s) = 12 AND day(s) >= 28 OR month(s) = 1 AND day(s) <= 3)
+),
+years AS (SELECT lag(closed) OVER (ORDER BY closed) AS previous, closed, closing FROM closes),
 days AS (
-  SELECT CAST(g AS DATE) AS date_day FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) AS s(g)
-),
-dim AS (
-  SELECT date_day, CAST(year(date_day) AS INTEGER) AS year_number, CAST(month(date_day) AS INTEGER) AS month_of_year,
-    CAST(dayofweek(date_day) + 1 AS INTEGER) AS day_of_week, CAST(last_day(date_day) AS DATE) AS month_end_date
-  FROM days
-),
-weeks AS (
-  SELECT year_number, month_of_year, date_day AS week_start_date, CAST(date_day + 6 AS DATE) AS week_end_date
-  FROM dim WHERE day_of_week = 1
-),
-month_ends AS (
-  SELECT DISTINCT year_number - 1 AS fiscal_year_number, month_end_date FROM dim WHERE month_of_year = 12
-),
-year_week_ends AS (
-  SELECT DISTINCT year_number - 1 AS fiscal_year_number, week_end_date FROM weeks WHERE month_of_year = 12
-),
-closest AS (
-  SELECT w.fiscal_year_number, w.week_end_date,
-    rank() OVER (PARTITION BY w.fiscal_year_number ORDER BY abs(date_diff('day', w.week_end_date, m.month_end_date))) AS rk
-  FROM year_week_ends w JOIN month_ends m ON w.fiscal_year_number = m.fiscal_year_number
-),
-ranges AS (
-  SELECT fiscal_year_number, CAST(lag(week_end_date) OVER (ORDER BY week_end_date) + 1 AS DATE) AS fiscal_year_start_date,
-    week_end_date AS fiscal_year_end_date
-  FROM closest WHERE rk = 1
-),
-fy AS (
-  SELECT d.date_day, r.fiscal_year_number, w.week_start_date, w.week_end_date,
-    dense_rank() OVER (PARTITION BY r.fiscal_year_number ORDER BY w.week_start_date) AS fiscal_week_of_year
-  FROM dim d
-  JOIN ranges r ON d.date_day BETWEEN r.fiscal_year_start_date AND r.fiscal_year_end_date
-  JOIN weeks w ON d.date_day BETWEEN w.week_start_date AND w.week_end_date
-),
-periods AS (
-  SELECT *,
-    CAST(least(floor((fiscal_week_of_year - 1) / 13.0), 3) AS INTEGER) AS quarter_number,
-    CASE WHEN fiscal_week_of_year = 53 THEN 3
-         WHEN (fiscal_week_of_year - 1) % 13 BETWEEN 0 AND 3 THEN 1
-         WHEN (fiscal_week_of_year - 1) % 13 BETWEEN 4 AND 8 THEN 2
-         ELSE 3 END AS period_of_quarter
-  FROM fy
-),
-numbered AS (SELECT *, quarter_number * 3 + period_of_quarter AS fiscal_period_number FROM periods)
-SELECT date_day, fiscal_year_number, week_start_date, week_end_date,
-  CAST(fiscal_week_of_year AS INTEGER) AS fiscal_week_of_year,
-  CAST(dense_rank() OVER (PARTITION BY fiscal_period_number ORDER BY fiscal_week_of_year) AS INTEGER) AS fiscal_week_of_period,
-  CAST(fiscal_period_number AS INTEGER) AS fiscal_period_number,
-  CAST(quarter_number + 1 AS INTEGER) AS fiscal_quarter_number,
-  CAST(period_of_quarter AS INTEGER) AS fiscal_period_of_quarter
-FROM numbered
+  SELECT CAST(s AS DATE) AS date_day, closing, date_diff('day', previous, CAST(s AS DATE)) - 1 AS n
+  FROM years, generate_series(CAST(previous + 1 AS TIMESTAMP), CAST(closed AS TIMESTAMP), INTERVAL 1 DAY) AS g(s)
+  WHERE closed >= (SELECT CAST(min(tapInTime) AS DATE) FROM taps) AND previous < (SELECT CAST(max(tapInTime) AS DATE) FROM taps)
+),
+weeks AS (SELECT *, n // 7 + 1 AS week, least(n // 91, 3) AS quarter, n // 7 + 1 - 13 * least(n // 91, 3) AS w FROM days)
+SELECT date_day, CAST(closing - 1 AS INTEGER) AS fiscal_year_number,
+  CAST(date_day - CAST(n % 7 AS INTEGER) AS DATE) AS week_start_date,
+  CAST(date_day - CAST(n % 7 AS INTEGER) + 6 AS DATE) AS week_end_date,
+  CAST(week AS INTEGER) AS fiscal_week_of_year,
+  CAST(CASE WHEN w <= 4 THEN w WHEN w <= 9 THEN w - 4 ELSE w - 9 END AS INTEGER) AS fiscal_week_of_period,
+  CAST(quarter * 3 + CASE WHEN w <= 4 THEN 1 WHEN w <= 9 THEN 2 ELSE 3 END AS INTEGER) AS fiscal_period_number,
+  CAST(quarter + 1 AS INTEGER) AS fiscal_quarter_number,
+  CAST(CASE WHEN w <= 4 THEN 1 WHEN w <= 9 THEN 2 ELSE 3 END AS INTEGER) AS fiscal_period_of_quarter
+FROM weeks

@@ -305,6 +305,7 @@ def range_overlaps(
     a partition's sequence so a hot partition is spread over many tasks.
     Adds ``next_lower``, ``is_inverted``, ``is_zero_length`` and
     ``overlaps_next`` and keeps every row; filter on the flags for failures.
+    A range without one of its bounds counts as inverted.
     """
     from tapline.operators.sequence import next_in_sequence
 
@@ -313,66 +314,44 @@ def range_overlaps(
     clash = {"allowed": up > nxt, "not_allowed": up != nxt, "required": up >= nxt}[gaps]
     return with_next.withColumns(
         {
-            "is_inverted": F.coalesce(F.col(lower) > up, F.lit(False)),
+            "is_inverted": F.coalesce(F.col(lower) > up, F.lit(True)),
             "is_zero_length": F.coalesce(F.col(lower) == up, F.lit(False)),
             "overlaps_next": F.coalesce(clash, F.lit(False)),
         }
     )
 
 
-def within_n_moving_stdevs(
+def unusual_days(
     df: DataFrame,
     value: Column,
     date_column: str,
     group_by: Sequence[str],
-    as_of: _dt.date,
-    lookback_periods: int = 1,
-    trend_periods: int = 7,
-    test_periods: int = 14,
-    sigma_threshold: float = 3.0,
-    take_diffs: bool = True,
-    take_logs: bool = True,
+    trend_days: int = 7,
+    fall: float = 3.0,
+    rise: float = 3.0,
 ) -> DataFrame:
-    """Periods (days) whose metric deviates beyond ``sigma_threshold`` moving deviations.
-
-    The metric is the daily sum of ``value`` per group.  With ``take_logs``
-    it becomes ``ln`` of positive sums (0 otherwise); with ``take_diffs`` the
-    difference to the value ``lookback_periods`` rows earlier.  Mean and
-    sample deviation come from the previous ``trend_periods`` rows of the
-    group; a zero deviation passes.  Only the ``test_periods`` complete days
-    before ``as_of`` are reported.  The window is partitioned by group over
-    one row per day.
+    """Days on which a group's total jumps or falls unusually.
+
+    A day is judged by its growth: the logarithm of its total less that of
+    the group's previous day with a positive total.  It is unusual when the
+    growth lies more than ``fall`` deviations below or ``rise`` above the mean
+    growth of the ``trend_days`` calendar days before it.  A group's first day
+    has no growth, and a day whose trend has no spread isn't judged.
+
+    Returns the group, ``day``, ``total``, ``growth``, ``usual_growth``,
+    ``deviation`` and ``sigma``.  Windows run over one row per group and day.
     """
-    daily = df.groupBy(*group_by, F.to_date(date_column).alias("metric_period")).agg(
-        F.sum(value).alias("agg_metric_value")
-    )
-    order = Window.partitionBy(*group_by).orderBy("metric_period")
-
-    def metric(c: Column) -> Column:
-        if not take_logs:
-            return c
-        return F.when(c > 0, F.log(c.cast("double"))).otherwise(F.lit(0.0))
-
-    test_value = metric(F.col("agg_metric_value"))
-    if take_diffs:
-        prior = F.lag("agg_metric_value", lookback_periods).over(order)
-        test_value = test_value - metric(prior)
-    with_value = daily.withColumn("metric_test_value", test_value.cast("double"))
-    trend = order.rowsBetween(-trend_periods, -1)
-    moving = with_value.withColumns(
-        {
-            "rolling_average": F.avg("metric_test_value").over(trend),
-            "rolling_stddev": F.stddev_samp("metric_test_value").over(trend),
-        }
-    )
-    sigma = (F.col("metric_test_value") - F.col("rolling_average")) / F.when(
-        _nonzero_deviation(F.col("rolling_stddev"), F.col("rolling_average")), F.col("rolling_stddev")
-    )
-    scored = moving.withColumn("metric_test_sigma", sigma)
-    ref = F.to_date(ntz_literal(as_of))
-    in_test = (F.col("metric_period") >= F.date_sub(ref, test_periods)) & (F.col("metric_period") < ref)
-    ok = (F.col("metric_test_sigma") >= -sigma_threshold) & (F.col("metric_test_sigma") <= sigma_threshold)
-    return scored.where(in_test & ~ok)
+    days = df.groupBy(*group_by, F.to_date(date_column).alias("day")).agg(F.sum(value).alias("total"))
+    days = days.withColumn("number", F.unix_date("day"))
+    order = Window.partitionBy(*group_by).orderBy("number")
+    level = F.when(F.col("total") > 0, F.ln(F.col("total").cast("double")))
+    earlier = F.last(level, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    trend = order.rangeBetween(-trend_days, -1)
+    grown = days.withColumn("growth", level - earlier)
+    judged = grown.withColumns({"usual_growth": F.avg("growth").over(trend), "deviation": F.stddev_samp("growth").over(trend)})
+    spread = F.when(_nonzero_deviation(F.col("deviation"), F.col("usual_growth")), F.col("deviation"))
+    scored = judged.withColumn("sigma", (F.col("growth") - F.col("usual_growth")) / spread)
+    return scored.where((F.col("sigma") < -fall) | (F.col("sigma") > rise)).drop("number")
 
 
 def missing_days(df: DataFrame, date_column: str, start=None, end=None) -> DataFrame:

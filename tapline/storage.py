@@ -75,7 +75,9 @@ class Warehouse:
     ) -> DataFrame:
         """Write ``df`` as a new version of ``layer.name`` and return it read back."""
         path = self.fresh_path(layer, name)
-        writer = df.write.mode("errorifexists").format(fmt)
+        # Rows of a partition value meet in few tasks, and so in few files; large values are split.
+        written = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = written.write.mode("errorifexists").format(fmt)
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         if partition_by:
@@ -128,7 +130,8 @@ class DatePartitionedTable:
     def _commits(self) -> str:
         return f"{self.root}/commits"
 
-    def _current(self) -> list:
+    def _latest(self) -> list:
+        """The latest commit of every partition value, emptied ones included."""
         try:
             log = self.spark.read.parquet(self._commits)
         except Exception as exc:  # no commit yet
@@ -139,7 +142,14 @@ class DatePartitionedTable:
 
         # Versions sort by time, so the greatest commit per value is the latest.
         latest = log.groupBy("value").agg(F.max(F.struct("version", "empty")).alias("c"))
-        return latest.where(~F.col("c.empty")).select("value", "c.version").collect()
+        return latest.select("value", "c.version", "c.empty").collect()
+
+    def _current(self) -> list:
+        return [r for r in self._latest() if not r["empty"]]
+
+    def committed(self) -> dict[str, str]:
+        """The version that last replaced each partition value."""
+        return {r["value"]: r["version"] for r in self._latest()}
 
     def exists(self) -> bool:
         return bool(self._current())
@@ -181,7 +191,8 @@ class DatePartitionedTable:
         """
         version = version or new_version()
         path = f"{self.root}/data/v={version}"
-        df.write.mode("errorifexists").partitionBy(self.partition).parquet(path)
+        rows = df.hint("rebalance", self.partition)
+        rows.write.mode("errorifexists").partitionBy(self.partition).parquet(path)
         written = self._written_values(path)
         wanted = sorted(set(values) | written) if values is not None else sorted(written)
         rows = [(v, version, v not in written) for v in wanted]

@@ -5,8 +5,8 @@ same merge the batch refresh uses (latest ``loadedAt`` wins, corridor-less
 versions hide their transaction, late rows are never dropped); with the
 daily mart enabled, the days a batch touches are recomputed from the stored
 trips.  Progress lives in the query's checkpoint; a batch replayed after a
-failure re-applies an idempotent merge, so restarts neither lose nor double
-count rows.
+failure, or delivered again to a new query, finds its rows stored already and
+changes nothing.
 """
 
 from __future__ import annotations
@@ -20,19 +20,23 @@ from tapline.storage import new_version
 
 
 def read_tap_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1000
 ) -> DataFrame:
-    """The raw tap feed as a stream of Parquet files under a declared schema.
+    """The raw tap feed, a Parquet file or a folder of them, as a stream under
+    a declared schema.
 
     Each row carries its delivery position (``_source_file``,
     ``_source_row``), which orders versions that share a load time exactly
     as the batch de-duplication does.
     """
+    # A plain path has to be a folder; as a pattern it may be a single file, too.
+    table = folder.rstrip("/")
+    pattern = f"{table[:-1]}[{table[-1]}]"
     stream = (
         spark.readStream.schema(RAW_TAPS_SCHEMA)
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(pattern)
     )
     return stream.select(
         "*",
@@ -59,9 +63,9 @@ def start_tap_ingest(
         batch.persist()
         try:
             version = new_version()
-            result = merge_taps(store, batch, version)
+            merge_taps(store, batch, version)
             if with_daily:
-                refresh_daily(store, result.days, version)
+                refresh_daily(store, version)
         finally:
             batch.unpersist()
 

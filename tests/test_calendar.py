@@ -33,8 +33,8 @@ def test_fiscal_years_have_52_or_53_weeks_and_454_periods(spark):
         F.count(F.lit(1)).alias("days"), F.max("fiscal_week_of_year").alias("weeks"),
         F.min("date_day").alias("first"), F.max("date_day").alias("last"),
     ).orderBy("fiscal_year_number").collect()
-    # The last fiscal year runs past the end of the dimension; leave it out.
-    years = years[:-1]
+    # The first and the last fiscal year reach past the dimension's ends.
+    years = years[1:-1]
     assert len(years) >= 10
     assert {r["days"] for r in years} <= {364, 371}
     assert any(r["weeks"] == 53 for r in years) and any(r["weeks"] == 52 for r in years)
@@ -54,6 +54,18 @@ def test_fiscal_years_have_52_or_53_weeks_and_454_periods(spark):
     assert [tuple(r) for r in w53] == [(12, 4)]
 
 
+def test_fiscal_years_worked_by_hand(spark):
+    # Saturdays nearest to 31 December: 28 Dec 2019, 2 Jan 2021, 1 Jan 2022, 31 Dec 2022, 30 Dec 2023.
+    days = {
+        dt.date(2019, 12, 28): (2018, 52), dt.date(2019, 12, 29): (2019, 1), dt.date(2021, 1, 2): (2019, 53),
+        dt.date(2021, 1, 3): (2020, 1), dt.date(2022, 1, 1): (2020, 52), dt.date(2022, 12, 31): (2021, 52),
+        dt.date(2023, 12, 30): (2022, 52), dt.date(2023, 12, 31): (2023, 1),
+    }
+    dim = spark.createDataFrame([(d,) for d in days], "date_day date")
+    found = {r["date_day"]: (r["fiscal_year_number"], r["fiscal_week_of_year"]) for r in C.fiscal_periods(dim).collect()}
+    assert found == days
+
+
 def test_spines_and_base_dates(spark):
     bounds = spark.createDataFrame([(dt.date(2024, 1, 1), dt.date(2024, 1, 10))], "lo date, hi date")
     days = [r[0] for r in date_spine(bounds, "lo", "hi").collect()]

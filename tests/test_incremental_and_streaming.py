@@ -4,7 +4,8 @@ whatever the split of the feed and across restarts."""
 import os
 
 from tapline.functions.time import ntz_literal
-from tapline.plans.incremental import TripStore, refresh
+from tapline.plans.history import HISTORY_COLUMNS, corridor_history, empty_history, merge_snapshots
+from tapline.plans.incremental import TripStore, merge_taps, refresh
 from tapline.plans.marts import daily_ridership
 from tapline.plans.staging import clean_taps
 from tapline.plans.trips import enrich_trips
@@ -13,7 +14,7 @@ from tapline.streaming.taps import read_tap_stream, start_tap_ingest
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def batch_daily(taps):
@@ -75,3 +76,53 @@ def test_stream_with_restart_matches_batch(spark, odd_dir, scratch_dir):
     q.awaitTermination()
     assert rows(store.trips()) == rows(enrich_trips(clean_taps(taps)))
     assert rows(store.daily_ridership()) == batch_daily(taps)
+
+
+def test_a_batch_delivered_again_changes_nothing(spark, odd_dir, scratch_dir):
+    taps = read_taps(spark, f"{odd_dir}/taps.parquet")
+    store = TripStore(spark, os.path.join(scratch_dir, "store"))
+    for attempt in ("first", "second"):
+        # A folder of part files, read whole by a query without any progress.
+        query = start_tap_ingest(read_tap_stream(spark, f"{odd_dir}/taps.parquet"), store, os.path.join(scratch_dir, attempt), with_daily=True)
+        query.awaitTermination()
+        assert rows(store.trips()) == rows(enrich_trips(clean_taps(taps)))
+        assert rows(store.daily_ridership()) == batch_daily(taps)
+
+
+def moved_trip(spark, source, scratch_dir):
+    """A feed of one day's only trip, and the same with the trip sent again on
+    another day; made up from a real row."""
+    from pyspark.sql import functions as F
+
+    one = read_taps(spark, source).where("corridorID is not null and tapOutTime is not null").limit(1)
+    later = one.withColumns({"tapInTime": F.expr("tapInTime + interval 2 days"), "loadedAt": F.expr("loadedAt + interval 5 days")})
+    paths = [os.path.join(scratch_dir, n) for n in ("one", "later")]
+    one.write.parquet(paths[0])
+    later.write.parquet(paths[1])
+    return [read_taps(spark, p) for p in paths]
+
+
+def test_a_day_that_loses_its_last_trip_leaves_the_mart(spark, odd_dir, scratch_dir):
+    one, later = moved_trip(spark, f"{odd_dir}/taps.parquet", scratch_dir)
+    store = TripStore(spark, os.path.join(scratch_dir, "store"))
+    refresh(store, one)
+    assert rows(refresh(store, later)) == batch_daily(later)
+
+
+def test_a_run_that_fails_before_the_mart_is_made_good(spark, odd_dir, scratch_dir):
+    one, later = moved_trip(spark, f"{odd_dir}/taps.parquet", scratch_dir)
+    store = TripStore(spark, os.path.join(scratch_dir, "store"))
+    refresh(store, one)
+    merge_taps(store, later)  # and then the run stops
+    assert rows(refresh(store, later)) == batch_daily(later)
+
+
+def test_snapshots_merge_in_any_order(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    snapshots = spark.read.parquet(f"{sf0001}/corridor_snapshots.parquet").where("corridor_id < '2'")
+    part = F.pmod(F.dayofmonth("snapshot_date") * 7, F.lit(3))
+    history = empty_history(spark)
+    for k in (2, 0, 1, 0):
+        history = merge_snapshots(history, snapshots.where(part == k)).checkpoint()
+    assert rows(history.select(*HISTORY_COLUMNS)) == rows(corridor_history(snapshots))

@@ -17,7 +17,7 @@ def plan_text(df) -> str:
 
 
 def read_schemas(df) -> list[str]:
-    return re.findall(r"ReadSchema: struct<([^>]*)>", df._jdf.queryExecution().executedPlan().toString())
+    return re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan_text(df))
 
 
 @pytest.mark.parametrize(
@@ -38,12 +38,19 @@ def test_staged_queries_read_only_needed_columns(spark, sf0001):
         assert "payCardName" not in s and "tapInStopsName" not in s and "payAmount" not in s
 
 
-def test_stop_scores_reuse_the_stop_aggregation(spark, sf0001):
+def test_stop_scores_aggregate_the_trips_once(spark, sf0001):
     trips = enrich_trips(clean_taps(read_taps(spark, f"{sf0001}/taps.parquet")))
-    df = M.stop_performance(trips)
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final
+    text = plan_text(M.stop_performance(trips))
+    # Only the kept stop rows are read for the scores and their range.
+    assert "FileScan" not in text and "Scan ExistingRDD" in text
+
+
+def test_staging_scans_and_shuffles_once(spark, sf0001, scratch_dir):
+    many = f"{scratch_dir}/taps.parquet"
+    read_taps(spark, f"{sf0001}/taps.parquet").repartition(5).write.parquet(many)
+    for path in (f"{sf0001}/taps.parquet", many):
+        text = plan_text(clean_taps(read_taps(spark, path)))
+        assert text.count("FileScan") == 1 and text.count("Exchange") == 1, text
 
 
 def test_no_unpartitioned_window_over_trips(spark, sf0001):
