@@ -25,8 +25,10 @@ from tapline.llm.joins import sized
 #: Trigrams are counted in this many hashed slots, which bounds the model.
 SLOTS = 1 << 15
 #: Labelled documents learned from, per language; those with the smallest
-#: hashes of their ids.  This bounds the training, not what is predicted.
-LEARNED_DOCS = 2000
+#: hashes of their ids.  This bounds the training, not what is predicted.  Up to
+#: 1000, Spark keeps only the first rows of each task before the shuffle, so that
+#: a language with most of the documents doesn't meet in one task.
+LEARNED_DOCS = 1000
 #: Characters taken at a time, which bounds memory for very long texts.
 CHUNK = 1 << 18
 #: Rounds of expectation-maximisation.
