@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm.decontamination import without_leaks
+from tapline.llm.joins import sized
 from tapline.llm.language import UNDETERMINED, held_out, learn_languages, predicted_language
 from tapline.llm.line_templates import drop_recurring
 from tapline.llm.mixing import apply_mix, mixing_plan, with_draws
@@ -39,10 +40,20 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of every group of near copies: that with the smallest id."""
+    """One document of every group of near copies: that with the smallest id.
+
+    A row that repeats another one's id and text goes, too; rows that share an
+    id but not the text are told apart.  Documents without an id stay unless
+    their text repeats among them.
+    """
     groups = near_copies(docs)
     copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Only rows with an id that occurs again are shuffled with their texts.
+    again = sized(groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("again_id")))
+    same = kept["doc_id"].eqNullSafe(again["again_id"])
+    single = kept.join(again, same, "left_anti")
+    return single.unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
