@@ -24,7 +24,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests name their own checkpoint folder only when the session has none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
