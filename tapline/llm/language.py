@@ -17,17 +17,15 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.llm.joins import sized
 
 #: Trigrams are counted in this many hashed slots, which bounds the model.
 SLOTS = 1 << 15
-#: Labelled documents learned from, per language; those with the smallest
-#: hashes of their ids.  This bounds the training, not what is predicted.  Up to
-#: 1000, Spark keeps only the first rows of each task before the shuffle, so that
-#: a language with most of the documents doesn't meet in one task.
+#: Labelled documents learned from, per language: about this many, chosen by
+#: the hashes of their ids.  This bounds the training, not what is predicted.
 LEARNED_DOCS = 1000
 #: Characters taken at a time, which bounds memory for very long texts.
 CHUNK = 1 << 18
@@ -115,18 +113,18 @@ def learn_languages(labelled: DataFrame, docs_each: int = LEARNED_DOCS) -> Langu
     The trigrams are counted on the executors; what reaches the driver is at
     most :data:`SLOTS` counts for each language.
     """
-    labelled = labelled.filter("lang is not null and text is not null")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(first)).filter(F.col("place") <= docs_each)
-    chosen = sized(chosen.select("doc_id", "lang").distinct())
-    sample = labelled.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
+    labelled = labelled.select("doc_id", "text", "lang").filter("lang is not null")
+    # The share that is learned follows from the languages' counts, so that no task has to order a language's documents.
+    shares = sized(labelled.groupBy("lang").agg((F.lit(docs_each) / F.count("*")).alias("share")))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    sample = labelled.join(shares, "lang").filter(place < F.col("share"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"], strict=True):
                 total = totals.setdefault(lang.as_py(), np.zeros(SLOTS, dtype=np.int64))
-                for slots, _ in word_trigrams(text.as_py()):
+                for slots, _ in word_trigrams(text.as_py() or ""):
                     total += np.bincount(slots, minlength=SLOTS)
         for lang, total in totals.items():
             slot = np.flatnonzero(total)
