@@ -31,7 +31,7 @@ from tapline.storage import Warehouse
 from tapline.operators import calendar as C
 from tapline.operators.keys import bucket_number, distance_miles_km, surrogate_key, url_breakdown as _url_breakdown
 from tapline.operators.reshape import blank_to_null as _blank_to_null, pivot, select_except, unpivot
-from tapline.plans.history import empty_history, merge_snapshots
+from tapline.plans.history import corridor_history as build_history, empty_history, merge_snapshots
 from tapline.plans.incremental import TripStore, refresh
 from tapline.sources.dimensions import extract_corridors as _extract_corridors
 from tapline.sources.dimensions import extract_stops as _extract_stops, publish_dimension_csv
@@ -309,6 +309,17 @@ def card_fare_profile(spark, source_dir):
     return A.card_fare_profile(trips(spark, source_dir))
 
 
+def fare_class_revenue(spark, source_dir):
+    """Daily revenue by the fare class each corridor had on that day."""
+    history = build_history(read_table(spark, source_dir, "corridor_snapshots"))
+    return A.fare_class_revenue(trips(spark, source_dir), history)
+
+
+def corridor_revenue_per_km(spark, source_dir):
+    """Revenue per kilometre of every corridor, free corridors marked."""
+    return A.corridor_revenue_per_km(trips(spark, source_dir))
+
+
 def transfer_journeys(spark, source_dir):
     """Trips linked into journeys (next tap-in within an hour of the tap-out)."""
     return A.transfer_journeys(trips(spark, source_dir))

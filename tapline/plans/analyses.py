@@ -247,3 +247,41 @@ def card_fare_profile(trips: DataFrame) -> DataFrame:
         F.sum("pay_amount").alias("total_spent"),
     )
     return out.withColumn("free_share", F.col("free_trips") / F.col("trips"))
+
+
+def fare_class_revenue(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Trips, riders and revenue per day and fare class, to tell free
+    corridors from missing revenue.
+
+    A trip takes the class its corridor had on the trip's day by the validity
+    ranges of ``history``; trips that no range covers have none.  Trips without
+    a fare and trips with an unknown fare are counted apart.
+    """
+    ranges = history.select(F.col("corridor_id").alias("__corridor"), "fare_class", "is_active", "valid_from", "valid_to")
+    valid = (F.col("valid_from") <= F.col("trip_date")) & (F.col("valid_to").isNull() | (F.col("trip_date") < F.col("valid_to")))
+    classed = trips.select("trip_date", "corridor_id", "card_id", "pay_amount").join(
+        ranges, (F.col("corridor_id") == F.col("__corridor")) & valid, "left"
+    )
+    return classed.groupBy("trip_date", "fare_class", "is_active").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.countDistinct("card_id").alias("unique_riders"),
+        F.sum("pay_amount").alias("total_revenue"),
+        F.count_if(F.col("pay_amount") == 0).alias("zero_fare_trips"),
+        F.count_if(F.col("pay_amount").isNull()).alias("unknown_fare_trips"),
+    )
+
+
+def corridor_revenue_per_km(trips: DataFrame) -> DataFrame:
+    """Revenue per kilometre travelled on each corridor.
+
+    Only trips with both a fare and a distance are measured.  A corridor on
+    which no trip has a fare above 0 is marked as free.
+    """
+    measured = F.col("pay_amount").isNotNull() & F.col("distance_km").isNotNull()
+    per_corridor = trips.groupBy("corridor_id").agg(
+        (F.count_if(F.col("pay_amount") > 0) == 0).alias("is_free"),
+        F.count_if(measured).alias("measured_trips"),
+        F.coalesce(F.sum(F.when(measured, F.col("distance_km"))), F.lit(0.0)).alias("total_km"),
+        F.coalesce(F.sum(F.when(measured, F.col("pay_amount"))), F.lit(0.0)).alias("revenue"),
+    )
+    return per_corridor.withColumn("revenue_per_km", F.try_divide("revenue", "total_km"))
