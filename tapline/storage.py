@@ -91,10 +91,21 @@ class Warehouse:
         """Point the catalog table ``layer.name`` at ``path``.
 
         Partition columns are discovered from the folder names, so filters
-        on them prune folders when the table is read.
+        on them prune folders when the table is read.  A table of the same
+        columns and format is moved to the new path in one step, so that
+        readers always find it; others are made anew.
         """
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        if schema is not None and self.exists(layer, name):
+            kept = spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").where("col_name = 'Provider'").first()
+            known = {f.name: f.dataType for f in spark.table(f"`{layer}`.`{name}`").schema}
+            same_format = not options and kept is not None and kept["data_type"].lower() == fmt
+            if same_format and known == {f.name: f.dataType for f in schema}:
+                location = path.replace("'", "\\'")
+                spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET LOCATION '{location}'")
+                spark.catalog.refreshTable(f"`{layer}`.`{name}`")
+                return spark.table(f"`{layer}`.`{name}`")
         spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         spark.catalog.createTable(
             f"{layer}.{name}", path=path, source=fmt, schema=schema, **(options or {})
