@@ -50,3 +50,13 @@ def exact_mean_rounded(c, scale: int) -> Column:
     units = F.round(col(c) * F.lit(unit)).cast("long")
     mean_units = F.try_divide(F.sum(units), F.count(col(c)))
     return F.round(mean_units) / F.lit(float(unit))
+
+
+def parse_number(text) -> Column:
+    """The number that a text writes in digits (``'3500.0'``), else NULL.
+
+    Stricter than a cast, which also takes ``'NaN'``, ``'Infinity'`` and a
+    number with a type suffix (``'5d'``).
+    """
+    c = col(text)
+    return F.when(c.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), c.try_cast("double"))

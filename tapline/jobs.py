@@ -16,6 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tapline.plans import analyses as A
+from tapline.plans import expectations, months, riders
 from tapline.plans import marts as M
 from tapline.plans import reports as R
 from tapline.plans.build import build, mart_row_counts, publish_mart, publish_trips
@@ -25,14 +26,16 @@ from tapline.plans.staging import clean_taps as _clean_taps
 from tapline.plans.staging import dedupe_taps as _dedupe_taps
 from tapline.plans.trips import attach_stop_positions, enrich_trips as _enrich
 from tapline.quality import checks as Q
-from tapline.quality.rules import validate
+from tapline.quality.rules import ERROR, broken_rules, validate
 from tapline.sources.tables import read_table, read_taps, table_path
 from tapline.storage import Warehouse
 from tapline.operators import calendar as C
 from tapline.operators.keys import bucket_number, distance_miles_km, surrogate_key, url_breakdown as _url_breakdown
 from tapline.operators.reshape import blank_to_null as _blank_to_null, pivot, select_except, unpivot
-from tapline.plans.history import corridor_history as build_history, empty_history, merge_snapshots
+from tapline.plans.history import corridor_history as build_history, corridor_renames as _corridor_renames
+from tapline.plans.history import empty_history, merge_snapshots
 from tapline.plans.incremental import TripStore, refresh
+from tapline.plans.restatement import month_end_restatement as _restatement
 from tapline.sources.dimensions import extract_corridors as _extract_corridors
 from tapline.sources.dimensions import extract_stops as _extract_stops, publish_dimension_csv
 from tapline.sources.gate import enforce_gate, gate_report
@@ -159,6 +162,38 @@ def validate_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate(tables, pipeline_rules())
 
 
+def quarantine_taps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged taps that break a data rule, with the rules they break.
+
+    Stores the taps fit for the marts as ``staging.accepted_taps`` and the
+    others, with their broken rules, as ``staging.quarantined_taps``.
+    """
+    rules = [r for r in clean_taps_rules() if r.severity == ERROR and r.breaks is not None]
+    checkpoint_root(spark)
+    judged = staged(spark, source_dir).withColumn("broken_rules", broken_rules(rules)).checkpoint()
+    fit = F.size("broken_rules") == 0
+    warehouse = Warehouse(spark)
+    warehouse.publish(judged.where(fit).drop("broken_rules"), "staging", "accepted_taps")
+    quarantined = warehouse.publish(judged.where(~fit), "staging", "quarantined_taps")
+    return quarantined.select("transaction_id", "corridor_id", "broken_rules")
+
+
+def trip_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trips judged by figures of whole columns, one row per rule."""
+    return expectations.trip_expectations(trips(spark, source_dir))
+
+
+def export_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The older export compared with the current feed, one row per rule."""
+    archive = read_table(spark, source_dir, "taps_archive").dropDuplicates(["transID"])
+    return expectations.export_comparison(_dedupe_taps(taps(spark, source_dir)), archive)
+
+
+def text_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text columns of both exports checked against their formats."""
+    return expectations.text_expectations(taps(spark, source_dir), read_table(spark, source_dir, "taps_archive"))
+
+
 def mart_assertions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Corridors with negative revenue and stops scoring outside 0-100."""
     t = trips_once(spark, source_dir)
@@ -320,6 +355,61 @@ def corridor_revenue_per_km(spark, source_dir):
     return A.corridor_revenue_per_km(trips(spark, source_dir))
 
 
+def rider_demographics(spark, source_dir):
+    """Riders, trips and spending by corridor, sex and age band."""
+    return riders.rider_demographics(trips(spark, source_dir))
+
+
+def rider_retention(spark, source_dir):
+    """Riders of the older export that each corridor kept, gained and lost."""
+    archive = read_table(spark, source_dir, "taps_archive")
+    earlier = archive.select(F.col("payCardID").alias("card_id"), F.col("corridorID").alias("corridor_id"))
+    return riders.rider_retention(staged(spark, source_dir), earlier)
+
+
+def corridor_flow(spark, source_dir):
+    """Changes between corridors, written as a mart; returns the stored mart."""
+    return Warehouse(spark).publish(riders.corridor_flow(trips(spark, source_dir)), "marts", "corridor_flow")
+
+
+def corridor_load_profile(spark, source_dir):
+    """Passengers aboard each corridor and direction, stop by stop."""
+    return riders.corridor_load_profile(trips(spark, source_dir))
+
+
+def month_end_restatement(spark, source_dir):
+    """Daily figures that late and re-sent taps changed after the month was closed."""
+    return _restatement(taps(spark, source_dir), AS_OF)
+
+
+def corridor_renames(spark, source_dir):
+    """Names that renamed corridors' taps carry before and after each renaming."""
+    history = build_history(read_table(spark, source_dir, "corridor_snapshots"))
+    return _corridor_renames(staged(spark, source_dir), history)
+
+
+def _months(spark, source_dir):
+    """Trips of the current feed and of the older export in one layout, by source."""
+    archive, stops = (read_table(spark, source_dir, name) for name in ("taps_archive", "stops"))
+    return {"taps": months.feed_trips(trips(spark, source_dir)), "taps_archive": months.archive_trips(archive, stops)}
+
+
+def multi_month_trips(spark, source_dir):
+    """Trips of both months in one stored table, each month loaded by itself."""
+    store = months.MonthlyTrips(spark, f"{checkpoint_root(spark)}/tapline/monthly_trips")
+    by_source = _months(spark, source_dir)
+    for source, rows in by_source.items():
+        store.load(rows, source)
+    stored = store.read()
+    return by_source["taps"].limit(0) if stored is None else stored
+
+
+def weekly_revenue_anomalies(spark, source_dir):
+    """Weeks in which a corridor's revenue leaves the trend of the weeks before."""
+    by_source = _months(spark, source_dir)
+    return months.weekly_revenue_anomalies(by_source["taps"].unionByName(by_source["taps_archive"]))
+
+
 def transfer_journeys(spark, source_dir):
     """Trips linked into journeys (next tap-in within an hour of the tap-out)."""
     return A.transfer_journeys(trips(spark, source_dir))

@@ -14,16 +14,16 @@ ERROR, WARN = "error", "warn"
 class Rule:
     """A data rule on one table.
 
-    Exactly one of ``failures`` and ``violations`` is set.  ``failures`` maps
-    the table to an aggregate Column counting failing rows; such rules of one
-    table are fused into a single aggregation.  ``violations`` maps the table
-    to a DataFrame whose row count is the failure count.
+    Exactly one of ``breaks`` and ``violations`` is set.  ``breaks`` makes the
+    condition that a failing row meets; such rules of one table are counted in
+    a single aggregation and can judge rows one by one.  ``violations`` maps
+    the table to a DataFrame whose row count is the failure count.
     """
 
     table: str
     name: str
     severity: str = ERROR
-    failures: Callable[[DataFrame], Column] | None = None
+    breaks: Callable[[], Column] | None = None
     violations: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -33,7 +33,7 @@ def _c(c):
 
 def not_null(table: str, column: str, severity: str = ERROR) -> Rule:
     """Rows where the column is NULL."""
-    return Rule(table, f"not_null_{column}", severity, failures=lambda df: F.count_if(_c(column).isNull()))
+    return Rule(table, f"not_null_{column}", severity, breaks=lambda: _c(column).isNull())
 
 
 def unique(table: str, column: str, severity: str = ERROR) -> Rule:
@@ -56,7 +56,7 @@ def accepted_values(table: str, column: str, values: Sequence, severity: str = E
         table,
         f"accepted_values_{column}",
         severity,
-        failures=lambda df: F.count_if(_c(column).isNotNull() & ~_c(column).isin(list(values))),
+        breaks=lambda: _c(column).isNotNull() & ~_c(column).isin(list(values)),
     )
 
 
@@ -65,22 +65,22 @@ def in_range(table: str, column: str, lo=None, hi=None, severity: str = ERROR, n
     if lo is None and hi is None:
         raise ValueError("in_range needs at least one bound")
 
-    def failing(df: DataFrame) -> Column:
+    def outside() -> Column:
         c = _c(column)
         bad = F.lit(False)
         if lo is not None:
             bad = bad | (c < F.lit(lo))
         if hi is not None:
             bad = bad | (c > F.lit(hi))
-        return F.count_if(c.isNotNull() & bad)
+        return c.isNotNull() & bad
 
-    return Rule(table, name or f"range_{column}", severity, failures=failing)
+    return Rule(table, name or f"range_{column}", severity, breaks=outside)
 
 
 def expression(table: str, name: str, predicate: Column | str, severity: str = ERROR) -> Rule:
     """Rows where the predicate is false; a NULL result passes."""
     pred = F.expr(predicate) if isinstance(predicate, str) else predicate
-    return Rule(table, name, severity, failures=lambda df: F.count_if(~pred))
+    return Rule(table, name, severity, breaks=lambda: ~pred)
 
 
 def custom(table: str, name: str, violations: Callable[[DataFrame], DataFrame], severity: str = ERROR) -> Rule:
@@ -88,6 +88,19 @@ def custom(table: str, name: str, violations: Callable[[DataFrame], DataFrame],
     return Rule(table, name, severity, violations=violations)
 
 
+def broken_rules(rules: Iterable[Rule]) -> Column:
+    """Names of the rules that a row breaks, in ascending order.
+
+    Only rules that judge single rows can be asked; a rule on whole tables,
+    such as uniqueness, is an error.
+    """
+    rules = sorted(rules, key=lambda r: r.name)
+    unfit = [r.name for r in rules if r.breaks is None]
+    if unfit:
+        raise ValueError(f"rules that don't judge single rows: {unfit}")
+    return F.array_compact(F.array(*[F.when(r.breaks(), F.lit(r.name)) for r in rules]))
+
+
 REPORT_COLUMNS = ["table_name", "rule", "severity", "failures", "status"]
 
 
@@ -110,9 +123,9 @@ def validate(tables: Mapping[str, DataFrame], rules: Iterable[Rule]) -> DataFram
     parts: list[DataFrame] = []
     for table, trs in by_table.items():
         df = tables[table]
-        fused = [r for r in trs if r.failures is not None]
+        fused = [r for r in trs if r.breaks is not None]
         if fused:
-            row = df.agg(*[r.failures(df).cast("long").alias(f"__r{i}") for i, r in enumerate(fused)])
+            row = df.agg(*[F.count_if(r.breaks()).cast("long").alias(f"__r{i}") for i, r in enumerate(fused)])
             entries = ", ".join(
                 f"'{r.name}', '{r.severity}', __r{i}" for i, r in enumerate(fused)
             )

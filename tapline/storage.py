@@ -129,13 +129,15 @@ class DatePartitionedTable:
     per partition: readers see either all of a write or none of it, a failed
     write is never committed, and no file is deleted.  The commit log has
     one row per partition replacement (days, not data rows), so reading it
-    on the driver to list the current folders is cheap.
+    on the driver to list the current folders is cheap.  Folders may be divided
+    further by the columns ``within``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition: str = "trip_date"):
+    def __init__(self, spark: SparkSession, root: str, partition: str = "trip_date", within: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition = partition
+        self.folders = [partition, *within]
 
     @property
     def _commits(self) -> str:
@@ -202,8 +204,8 @@ class DatePartitionedTable:
         """
         version = version or new_version()
         path = f"{self.root}/data/v={version}"
-        rows = df.hint("rebalance", self.partition)
-        rows.write.mode("errorifexists").partitionBy(self.partition).parquet(path)
+        rows = df.hint("rebalance", *self.folders)
+        rows.write.mode("errorifexists").partitionBy(*self.folders).parquet(path)
         written = self._written_values(path)
         wanted = sorted(set(values) | written) if values is not None else sorted(written)
         rows = [(v, version, v not in written) for v in wanted]

@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 SOURCE_TABLES = ["taps", "taps_archive", "stops", "corridors", "corridor_snapshots", "pages"]
@@ -12,7 +13,12 @@ def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in SOURCE_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    return con.execute(sql).df().map(_plain)
+
+
+def _plain(v):
+    """Lists of either engine as tuples, which compare by value."""
+    return tuple(v) if isinstance(v, (list, np.ndarray)) else v
 
 
 def _norm(v):
@@ -66,4 +72,4 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tol: float =
 def spark_pandas(df) -> pd.DataFrame:
     """Collect a small Spark result as pandas with plain Python values."""
     rows = df.collect()
-    return pd.DataFrame([tuple(r) for r in rows], columns=df.columns, dtype=object)
+    return pd.DataFrame([tuple(_plain(v) for v in r) for r in rows], columns=df.columns, dtype=object)
