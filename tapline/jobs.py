@@ -40,7 +40,7 @@ from tapline.sources.dimensions import extract_corridors as _extract_corridors
 from tapline.sources.dimensions import extract_stops as _extract_stops, publish_dimension_csv
 from tapline.sources.gate import enforce_gate, gate_report
 from tapline.sources.schema import check_schema
-from tapline.sources.unions import register_source_tables, union_by_pattern as _union_by_pattern, union_relations
+from tapline.sources.unions import source_tables, union_relations
 from tapline.storage import checkpoint_root, new_version
 from tapline.streaming.taps import read_tap_stream, start_tap_ingest
 from tapline.functions import epoch_seconds, from_epoch_seconds, round_to_midnight, safe_divide, safe_subtract
@@ -51,7 +51,6 @@ ONE_DAY = _dt.timedelta(days=1)
 FLAGSHIP_CORRIDOR = "1"
 # Source and target zones of the tap clock (a fixed +07:00 offset).
 NETWORK_ZONE = "Asia/Pontianak"
-FEED_TABLES = ["taps", "taps_archive", "stops", "corridors", "corridor_snapshots"]
 
 
 # ------------------------------------------------------------------ inputs
@@ -500,17 +499,14 @@ def corridor_direction_variety(spark, source_dir):
     return out.select("corridor_id", F.col("value").cast("int").alias("direction"), "rows")
 
 
-def mart_reconciliation(spark, source_dir):
-    """Trips per date in the trips table against the daily mart."""
+def mart_reconciliation(spark, source_dir, daily: DataFrame | None = None):
+    """Trips per date in the trips table against the daily mart.
+
+    ``daily`` is the mart to judge, such as the published table, which may be
+    stale; by default it is made from the same trips.
+    """
     t = trips_once(spark, source_dir)
-    left = t.groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"))
-    right = M.daily_ridership(t).groupBy("trip_date").agg(F.sum("total_trips").cast("long").alias("mart_trips"))
-    joined = left.join(right, "trip_date", "full")
-    return joined.select(
-        "trip_date",
-        F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
-        F.coalesce("mart_trips", F.lit(0)).cast("long").alias("mart_trips"),
-    ).withColumn("difference", F.col("trips") - F.col("mart_trips"))
+    return R.mart_reconciliation(t, M.daily_ridership(t) if daily is None else daily)
 
 
 def tap_stop_relationships(spark, source_dir):
@@ -627,9 +623,11 @@ def union_tap_exports(spark, source_dir):
 
 
 def union_by_pattern(spark, source_dir, pattern: str = "taps%"):
-    """Every feed table whose name matches ``pattern``, stacked by column name."""
-    register_source_tables(spark, source_dir, "feed", FEED_TABLES)
-    return _union_by_pattern(spark, "feed", pattern)
+    """Every table of the source folder whose name matches ``pattern``, stacked by column name."""
+    names = source_tables(spark, source_dir, pattern)
+    if not names:
+        raise ValueError(f"no table in {source_dir} matches {pattern!r}")
+    return union_relations([(n, read_table(spark, source_dir, n)) for n in names])
 
 
 def taps_without_personal_data(spark, source_dir):

@@ -90,12 +90,10 @@ def weekly_revenue_anomalies(
         F.sum("pay_amount").alias("revenue"), F.min("trip_date").alias("first_day"), F.max("trip_date").alias("last_day")
     )
     weekly = with_global_aggregates(weekly, start=F.min("first_day"), end=F.max("last_day"))
-    mondays = F.sequence(
-        F.trunc(F.date_add("start", 6), "week"), F.trunc(F.date_add("end", -6), "week"), F.expr("interval 7 days")
-    )
-    # A span without a whole week would run backwards.
-    whole = F.filter(mondays, lambda day: (day >= F.col("start")) & (day <= F.date_add("end", -6)))
-    calendar = weekly.select("corridor_id", "start", "end").distinct().select("corridor_id", F.explode(whole).alias("week_start"))
+    first, last = F.trunc(F.date_add("start", 6), "week"), F.trunc(F.date_add("end", -6), "week")
+    # A span without a whole week ends before it starts and has no Monday.
+    mondays = F.when(first <= last, F.sequence(first, F.greatest(first, last), F.expr("interval 7 days")))
+    calendar = weekly.select("corridor_id", "start", "end").distinct().select("corridor_id", F.explode(mondays).alias("week_start"))
     weeks = calendar.join(weekly.select("corridor_id", "week_start", "revenue"), ["corridor_id", "week_start"], "left")
     weeks = weeks.fillna(0.0, ["revenue"])
     order = Window.partitionBy("corridor_id").orderBy("week_start")

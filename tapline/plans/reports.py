@@ -193,3 +193,15 @@ def stop_score_percentile(stops: DataFrame) -> DataFrame:
         F.coalesce(F.col("__smaller_b") / denom, F.lit(0.0)).alias("boardings_pct"),
         F.coalesce(F.col("__smaller_r") / denom, F.lit(0.0)).alias("revenue_pct"),
     )
+
+
+def mart_reconciliation(trips: DataFrame, daily: DataFrame) -> DataFrame:
+    """Trips per date in the trips against those the daily mart counts.
+
+    A date found on only one side has 0 on the other; any ``difference`` but 0
+    means that the mart was made from other trips.
+    """
+    counted = trips.groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"))
+    in_mart = daily.groupBy("trip_date").agg(F.sum("total_trips").alias("mart_trips"))
+    both = counted.join(in_mart, "trip_date", "full").fillna(0, ["trips", "mart_trips"])
+    return both.select("trip_date", "trips", "mart_trips", (F.col("trips") - F.col("mart_trips")).alias("difference"))

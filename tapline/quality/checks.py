@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tapline.functions.time import ntz_literal
 from tapline.operators.stats import with_global_aggregates
@@ -38,11 +38,6 @@ def _out_of_bounds(c: Column, lo=None, hi=None, strictly: bool = False) -> Colum
 # ----------------------------------------------------------------- row checks
 
 
-def expression_is_true(df: DataFrame, predicate, row_condition=None) -> DataFrame:
-    """Rows where the predicate is false."""
-    return _filter(df, row_condition).where(~_cond(predicate))
-
-
 def column_pair_greater(df: DataFrame, a: str, b: str, or_equal: bool = False, row_condition=None) -> DataFrame:
     """Rows where ``a`` is not above (or equal to) ``b``; NULL comparisons pass."""
     cmp = (F.col(a) >= F.col(b)) if or_equal else (F.col(a) > F.col(b))
@@ -142,20 +137,12 @@ def multicolumn_sum_to_equal(
     return g.where(~(F.col("parts_total") == F.col("total")))
 
 
-def row_count_between(df: DataFrame, lo=None, hi=None, group_by: Sequence[str] = ()) -> DataFrame:
-    """Groups whose row count lies outside the inclusive bounds; column ``rows``."""
-    g = df.groupBy(*group_by).agg(F.count(F.lit(1)).alias("rows"))
+def row_count_between(df: DataFrame, lo=None, hi=None, group_by: Sequence[str] = (), row_condition=None) -> DataFrame:
+    """Groups (or the table) whose row count lies outside the inclusive bounds; column ``rows``."""
+    g = _filter(df, row_condition).groupBy(*group_by).agg(F.count(F.lit(1)).alias("rows"))
     return g.where(_out_of_bounds(F.col("rows"), lo, hi))
 
 
-def aggregate_between(
-    df: DataFrame, aggregate: Column, lo=None, hi=None, group_by: Sequence[str] = (), name: str = "value"
-) -> DataFrame:
-    """Groups whose aggregate is non-NULL and out of bounds."""
-    g = df.groupBy(*group_by).agg(aggregate.alias(name))
-    return g.where(_out_of_bounds(F.col(name), lo, hi))
-
-
 def most_common_value_in_set(df: DataFrame, column: str, values: Sequence, top_n: int = 1) -> DataFrame:
     """The value ranked exactly ``top_n`` by frequency (ties by value), if outside the set.
 
@@ -221,17 +208,37 @@ def consistent_casing(df: DataFrame, column: str) -> DataFrame:
     return groups.join(counts.where("__k > 1"), "lowered", "left_semi").select("value", "lowered")
 
 
-def relationships(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows whose non-NULL key has no parent row (exact match)."""
-    keys = parent.select(F.col(parent_column).alias("__parent")).distinct()
-    child = df.where(F.col(column).isNotNull())
+def relationships(
+    df: DataFrame, column: str, parent: DataFrame, parent_column: str, row_condition=None, parent_condition=None
+) -> DataFrame:
+    """Rows whose non-NULL key has no parent row (exact match).
+
+    The conditions choose which rows need a parent and which can be one.
+    """
+    keys = _filter(parent, parent_condition).select(F.col(parent_column).alias("__parent")).distinct()
+    child = _filter(df, row_condition).where(F.col(column).isNotNull())
     return child.join(keys, child[column] == keys["__parent"], "left_anti")
 
 
-def equality(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows found in only one table, tagged ``a_minus_b`` or ``b_minus_a``."""
-    cols = list(columns or a.columns)
-    left, right = a.select(*cols).distinct(), b.select(*cols).distinct()
+def equality(
+    a: DataFrame,
+    b: DataFrame,
+    columns: Sequence[str] | None = None,
+    exclude: Sequence[str] = (),
+    precision: int | None = None,
+) -> DataFrame:
+    """Distinct rows found in only one table, tagged ``a_minus_b`` or ``b_minus_a``.
+
+    Compares ``columns`` (default all of ``a``) but those in ``exclude``.
+    With ``precision``, fractional numbers are rounded to so many decimals first.
+    """
+    cols = [c for c in columns or a.columns if c not in exclude]
+
+    def rows(df: DataFrame) -> DataFrame:
+        fractional = {f.name for f in df.schema if isinstance(f.dataType, T.FractionalType)} if precision is not None else ()
+        return df.select(*[F.round(c, precision).alias(c) if c in fractional else F.col(c) for c in cols]).distinct()
+
+    left, right = rows(a), rows(b)
     return left.subtract(right).select(F.lit("a_minus_b").alias("which_diff"), *cols).unionByName(
         right.subtract(left).select(F.lit("b_minus_a").alias("which_diff"), *cols)
     )

@@ -90,12 +90,27 @@ def union_by_pattern(
     return union_relations([(n, spark.table(f"`{database}`.`{n}`")) for n in names], **union_options)
 
 
+def source_tables(spark: SparkSession, source_dir: str, pattern: str = "%") -> list[str]:
+    """Names of the Parquet tables in a source folder that match a LIKE pattern, sorted.
+
+    Spark lists the folder, wherever it is stored, and reads no file.  A table
+    is a file or a folder of files.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{source_dir.rstrip('/')}/*.parquet")
+    folder = source_dir.rstrip("/").rsplit("/", 1)[-1]
+    name = F.regexp_extract("path", rf"/{re.escape(folder)}/([^/]+)\.parquet(?:/|\z)", 1)
+    rx = like_to_regex(pattern)
+    return sorted(r["name"] for r in found.select(name.alias("name")).distinct().collect() if rx.match(r["name"]))
+
+
 def register_source_tables(spark: SparkSession, source_dir: str, database: str, names: Sequence[str]) -> None:
     """Register Parquet tables of a source folder as external catalog tables (no copy)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for n in names:
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{n}`")
-        spark.catalog.createTable(f"{database}.{n}", path=f"{source_dir.rstrip('/')}/{n}.parquet", source="parquet")
+        path = f"{source_dir.rstrip('/')}/{n}.parquet"
+        # With its schema given, a table in partition folders is read whole without registering each folder.
+        spark.catalog.createTable(f"{database}.{n}", path=path, source="parquet", schema=spark.read.parquet(path).schema)
 
 
-__all__ = ["like_to_regex", "register_source_tables", "tables_matching", "union_by_pattern", "union_relations"]
+__all__ = ["like_to_regex", "register_source_tables", "source_tables", "tables_matching", "union_by_pattern", "union_relations"]

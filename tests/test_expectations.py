@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F, types as T
 
-from tapline.quality import expectations as X
+from tapline.quality import checks as Q, expectations as X
 from tapline.sources import schema as S
 from tapline.sources.gate import GateFailure, enforce_gate, gate_report
 
@@ -100,7 +100,7 @@ def test_strings(spark, data):
 
 def test_row_counts(spark, data):
     assert n(X.row_count_equal(data, 4)) == 0 and n(X.row_count_equal(data, 2, ["g"])) == 0
-    assert n(X.row_count_between(data, 5, None)) == 1
+    assert n(Q.row_count_between(data, 5, None)) == 1
 
 
 def test_schema_rules():
@@ -166,8 +166,8 @@ def test_more_table_rules(spark):
     assert sorted(r[0] for r in X.missing_periods(df, "day", "day", interval=3).collect()) == [dt.date(2024, 1, 4), dt.date(2024, 1, 7)]
     assert n(X.expression_is_true(df, F.sum("x") > 1, ["k"])) == 1
     parent = spark.createDataFrame([("a", True), ("b", False)], "k string, live boolean")
-    assert n(X.relationships_where(df, "k", parent, "k")) == 0
-    assert n(X.relationships_where(df, "k", parent, "k", to_condition="live")) == 2
+    assert n(Q.relationships(df, "k", parent, "k")) == 0
+    assert n(Q.relationships(df, "k", parent, "k", parent_condition="live")) == 2
     stale = X.recency(df, "day", dt.datetime(2024, 1, 20), dt.timedelta(days=5), ["k"], ignore_time_component=True)
     assert n(stale) == 2 and n(X.recency(df.limit(0), "day", dt.datetime(2024, 1, 20), dt.timedelta(days=5))) == 0
     vals = column_values(df, "k", max_records=1).collect()
