@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapline.llm.spans import match_spans
+from tapline.llm.spans import match_spans, with_neighbour
 from tapline.llm.text import ascii_lower
 
 #: What separates words: all of ASCII but letters and digits.
@@ -187,7 +187,7 @@ def unsuppressed(found: Column) -> Column:
         longer = (o["end"] - o["start"]) > (d["end"] - d["start"])
         return held & ((o["priority"] > d["priority"]) | ((o["priority"] == d["priority"]) & longer))
 
-    return F.filter(found, lambda d: ~F.exists(found, lambda o: inside(d, o)))
+    return with_neighbour(found, found, inside, negate=True)
 
 
 def _blanks(text: Column) -> Column:

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapline.llm.spans import match_spans
+from tapline.llm.spans import match_spans, with_neighbour
 
 NAMES = r"(?i:password|passwd|secret|token|api_?key)"
 #: Patterns of what is reported by itself, in the order of equal starts.
@@ -46,12 +46,12 @@ def _of_kind(spans: Column, kind: str) -> Column:
 
 def _near(parts: Column, others: Column) -> Column:
     """Those of ``parts`` with one of ``others`` within the scope."""
-    return F.filter(parts, lambda p: F.exists(others, lambda o: (o["start"] <= p["end"] + SCOPE) & (p["start"] <= o["end"] + SCOPE)))
+    return with_neighbour(parts, others, lambda p, o: (o["start"] <= p["end"] + SCOPE) & (p["start"] <= o["end"] + SCOPE), reach=SCOPE)
 
 
 def _outside(parts: Column, base: Column) -> Column:
     """Those of ``parts`` that don't lie within a finding of ``base``."""
-    return F.filter(parts, lambda p: ~F.exists(base, lambda b: (b["start"] <= p["start"]) & (p["end"] <= b["end"])))
+    return with_neighbour(parts, base, lambda p, b: (b["start"] <= p["start"]) & (p["end"] <= b["end"]), negate=True)
 
 
 def _listed(spans: Column) -> Column:
@@ -88,11 +88,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     base = F.concat("assign", "access", "hex")
     identifiers, keys = F.concat("access", "identifier"), F.concat("assign", "hex", "key")
     linked = [
-        _outside(_near(F.col("identifier"), keys), F.col("base")),
-        _outside(_near(F.col("key"), identifiers), F.col("base")),
-        _outside(_near(_near(F.col("endpoint"), keys), identifiers), F.col("base")),
+        _outside(_near(F.col("identifier"), F.col("keys")), F.col("base")),
+        _outside(_near(F.col("key"), F.col("identifiers")), F.col("base")),
+        _outside(_near(_near(F.col("endpoint"), F.col("keys")), F.col("identifiers")), F.col("base")),
     ]
-    rows = rows.withColumn("base", F.array_sort(base))
+    rows = rows.withColumns({"base": F.array_sort(base), "keys": keys, "identifiers": identifiers})
     return rows.select(
         "doc_id",
         *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
