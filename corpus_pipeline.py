@@ -46,11 +46,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     id but not the text are told apart.  Documents without an id stay unless
     their text repeats among them.
     """
-    groups = near_copies(docs)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    groups = near_copies(docs.select(F.when(F.col("doc_id").isNotNull(), row).alias("doc_id"), "text"))
+    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id.*").distinct()
+    copied = (docs["doc_id"] == copies["id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    kept = docs.join(copies, copied, "left_anti").select(*docs.columns)
     # Only rows with an id that occurs again are shuffled with their texts.
-    again = sized(groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("again_id")))
+    again = sized(groups.groupBy(F.col("doc_id.id").alias("again_id")).count().filter("count > 1").select("again_id"))
     same = kept["doc_id"].eqNullSafe(again["again_id"])
     single = kept.join(again, same, "left_anti")
     return single.unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))

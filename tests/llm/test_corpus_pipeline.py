@@ -39,6 +39,13 @@ def test_each_stage_takes_out_its_part(spark, scratch_dir):
     assert ids["mixed"] and all(1 <= r["copies"] <= 3 for r in left["mixed"])
 
 
+def test_a_copy_goes_without_another_text_of_its_id(spark):
+    rows = [(1, prose(1)), (5, prose(1)), (5, prose(2)), (5, prose(2)), (None, prose(3)), (None, prose(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert {tuple(r) for r in found} == {rows[0], rows[2], rows[4]} and len(found) == 3
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "sf0001"])
 def test_whole_run(spark, folder, request):
     source_dir = request.getfixturevalue(folder)
