@@ -14,6 +14,7 @@ from tapline.llm.language import identify_languages
 from tapline.llm.licenses import scan_licenses
 from tapline.llm.line_templates import drop_recurring
 from tapline.llm.mixing import mix_sources
+from tapline.llm.packing import pack_documents
 from tapline.llm.secrets import find_secrets
 from tapline.llm.simhash import near_copies
 from tapline.llm.token_counts import count_tokens
@@ -69,3 +70,18 @@ def recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without the passages that recur across documents,
     and the number of words dropped."""
     return drop_recurring(_table(spark, source_dir, "documents").select("doc_id", "text"), report="dropped_words")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every piece of every document stands in sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = pack_documents(_table(spark, source_dir, "documents"), tokenizer)
+    return packed.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
