@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ BLOCK, VISITORS = 4096, 8192
 #: Longest length in a bucket as a multiple of the shortest.
 SPREAD = 1.25
 #: Coordinates looked up for an anchor, and rows scored first to have a score to beat.
-FOCUS, FIRST = 12, 64
+FOCUS, FIRST = 8, 64
+#: Share of a block up to which a range of values is worth reading.
+SELECTIVE = 0.5
 
 ROW = "vec_id long, label long, vector array<long>"
 
@@ -47,46 +50,53 @@ class Block:
         self.vectors = matrix(rows["vector"])
         lengths = np.linalg.norm(self.vectors.astype(np.float64), axis=1)
         self.longest = lengths.max()
-        self.directions = self.vectors / np.where(lengths > 0, lengths, 1)[:, None]
-        self.order = np.argsort(self.directions, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(self.directions, self.order, axis=0).T.copy()
-
-    def feasible(self, anchor: np.ndarray, allowed: np.ndarray, least: int) -> np.ndarray:
-        """The allowed rows that may have an inner product of ``least`` or
-        more."""
+        #: A row for each coordinate.
+        self.directions = (self.vectors / np.where(lengths > 0, lengths, 1)[:, None]).T.copy()
+        self.squares = np.square(self.directions)
+        self.order = np.argsort(self.directions, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(self.directions, self.order, axis=1)
+
+    def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Exact inner products."""
+        if anchor.dtype != self.vectors.dtype:
+            return self.vectors[rows].astype(np.int64) @ anchor.astype(np.int64)
+        # Picking out most rows takes longer than scoring all.
+        return (self.vectors @ anchor)[rows] if 4 * len(rows) > len(self.ids) else self.vectors[rows] @ anchor
+
+    def candidates(self, anchor: np.ndarray, allowed: np.ndarray, to_beat: Callable[[np.ndarray], int]) -> np.ndarray:
+        """The allowed rows that may reach the score that ``to_beat`` derives
+        from those of the most promising ones."""
         length = math.sqrt(float(anchor @ anchor))
+        focus = np.argpartition(-np.abs(anchor), min(FOCUS, len(anchor) - 1))[:FOCUS]
+        own = anchor[focus] / (length or 1)
+        partial = own @ self.directions[focus]
+        rows = np.flatnonzero(allowed)
+        first = rows[np.argpartition(-partial[rows], FIRST)[:FIRST]] if len(rows) > FIRST else rows
+        least = to_beat(self.scores(first, anchor))
         if least <= 0:
-            return np.flatnonzero(allowed)
+            return rows
         cosine = least / (length * self.longest) if length * self.longest > 0 else 2.0
         if cosine > 1 + 1e-9:
-            return np.empty(0, np.int64)
+            return rows[:0]
         angle = math.acos(min(cosine, 1.0)) + 1e-6
-        inside = np.zeros(len(self.ids), np.int8)
-        focus = self.focus(anchor)
-        for c in focus.tolist():
-            own = math.acos(max(-1.0, min(1.0, anchor[c] / length)))
-            low, high = math.cos(min(math.pi, own + angle)), math.cos(max(0.0, own - angle))
+        for c, value in zip(focus.tolist(), own.tolist()):
+            turn = math.acos(max(-1.0, min(1.0, value)))
+            low, high = math.cos(min(math.pi, turn + angle)), math.cos(max(0.0, turn - angle))
             begin, end = np.searchsorted(self.sorted[c], [low - 1e-9, high + 1e-9])
-            inside[self.order[begin:end, c]] += 1
-        rows = np.flatnonzero(allowed & (inside == len(focus)))
-        values, own = self.directions[np.ix_(rows, focus)], anchor[focus] / length
-        others = np.sqrt(np.clip(1 - own @ own, 0, 1) * np.clip(1 - np.square(values).sum(axis=1), 0, 1))
-        return rows[values @ own + others >= cosine - 1e-6]
-
-    def focus(self, anchor: np.ndarray) -> np.ndarray:
-        return np.argsort(-np.abs(anchor), kind="stable")[:FOCUS]
-
-    def promising(self, anchor: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        """Scores of the allowed rows that are highest on the anchor's largest
-        coordinates."""
-        rows, focus = np.flatnonzero(allowed), self.focus(anchor)
-        if len(rows) > FIRST:
-            rows = rows[np.argpartition(self.vectors[np.ix_(rows, focus)] @ -anchor[focus], FIRST)[:FIRST]]
-        return self.vectors[rows] @ anchor
-
-    def highest(self, rows: np.ndarray, scores: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        top = np.lexsort((self.ids[rows], -scores))[:wanted]
-        return rows[top], scores[top]
+            if end - begin < len(allowed) * SELECTIVE:
+                within = np.zeros(len(allowed), bool)
+                within[self.order[c, begin:end]] = True
+                allowed = allowed & within
+        others = np.sqrt(np.clip((1 - own @ own) * (1 - self.squares[focus].sum(axis=0)), 0, None))
+        return np.flatnonzero(allowed & (partial + others >= cosine - 1e-6))
+
+    def highest(self, rows: np.ndarray, scores: np.ndarray, wanted: int) -> Iterator[tuple[int, int]]:
+        """Ids and scores of the ``wanted`` highest rows, equal scores by
+        smaller id."""
+        top = scores >= to_beat(scores, wanted, 0) if len(scores) > wanted else slice(None)
+        ids, scores = self.ids[rows[top]], scores[top]
+        for place in np.lexsort((ids, -scores))[:wanted]:
+            yield int(ids[place]), int(scores[place])
 
 
 def to_beat(scores: np.ndarray, wanted: int, otherwise: int) -> int:
@@ -95,34 +105,36 @@ def to_beat(scores: np.ndarray, wanted: int, otherwise: int) -> int:
 
 
 def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows, in doubles where every inner product of two such
+    vectors is a whole number that a double holds exactly."""
     flat = vectors.combine_chunks()
-    return flat.flatten().to_numpy().reshape(len(flat), -1)
+    numbers = flat.flatten().to_numpy().reshape(len(flat), -1)
+    most = int(np.abs(numbers.astype(np.float64)).max(initial=0))
+    return numbers.astype(np.float64) if most**2 * numbers.shape[1] < 2**52 else numbers
 
 
 def positives_in(rows: pa.Table, anchors: pa.Table, wanted: int) -> Iterator[tuple]:
-    block = Block(rows)
+    blocks = {label: Block(rows.filter(pc.field("label") == label)) for label in set(anchors["label"].to_pylist()) & set(rows["label"].to_pylist())}
     for anchor, vec_id, label, vector in zip(*(anchors[n].to_pylist() for n in ("anchor", "vec_id", "label")), matrix(anchors["vector"])):
-        allowed = (block.labels == label) & (block.ids != vec_id)
-        rows = block.feasible(vector, allowed, to_beat(block.promising(vector, allowed), wanted, 0))
-        for row, score in zip(*block.highest(rows, block.vectors[rows] @ vector, wanted)):
-            yield anchor, int(block.ids[row]), int(score)
+        if label in blocks:
+            block = blocks[label]
+            found = block.candidates(vector, block.ids != vec_id, lambda scores: to_beat(scores, wanted, 0))
+            yield from ((anchor, *row) for row in block.highest(found, block.scores(found, vector), wanted))
 
 
 def negatives_in(rows: pa.Table, anchors: pa.Table, wanted: int, lowest: int, highest: int) -> Iterator[tuple]:
-    def near(scores: np.ndarray, positive: int) -> np.ndarray:
-        return (lowest * positive <= 100 * scores) & (100 * scores <= highest * positive)
-
     block = Block(rows)
     for anchor, label, positives, vector in zip(*(anchors[n].to_pylist() for n in ("anchor", "label", "positives")), matrix(anchors["vector"])):
-        allowed = block.labels != label
-        first = block.promising(vector, allowed)
-        least = min(to_beat(first[near(first, p["score"])], wanted, -(-lowest * p["score"] // 100)) for p in positives)
-        found = block.feasible(vector, allowed, least)
-        scores = block.vectors[found] @ vector
-        for p in positives:
-            fits = near(scores, p["score"])
-            for row, score in zip(*block.highest(found[fits], scores[fits], wanted)):
-                yield anchor, p["vec_id"], p["score"], int(block.ids[row]), int(score)
+        limits = [(-(-lowest * p["score"] // 100), highest * p["score"] // 100) for p in positives]
+
+        def least(scores: np.ndarray) -> int:
+            return min(to_beat(scores[(scores >= low) & (scores <= high)], wanted, low) for low, high in limits)
+
+        found = block.candidates(vector, block.labels != label, least)
+        scores = block.scores(found, vector)
+        for p, (low, high) in zip(positives, limits):
+            fits = (scores >= low) & (scores <= high)
+            yield from ((anchor, p["vec_id"], p["score"], *row) for row in block.highest(found[fits], scores[fits], wanted))
 
 
 def search(search_block: Callable, names: list[str], *options: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

@@ -54,7 +54,7 @@ def test_pruning_keeps_all_that_reach_the_score():
     for anchor in block.vectors[::20]:
         scores = block.vectors @ anchor
         for least in np.quantile(scores, [0.5, 0.9, 0.99, 1.0]).astype(int):
-            kept = block.feasible(anchor, everything, int(least))
+            kept = block.candidates(anchor, everything, lambda _: int(least))
             assert set(np.flatnonzero(scores >= least)) <= set(kept)
             pruned += len(rows) - len(kept)
     assert pruned > 0
