@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tapline.plans import analyses as A
-from tapline.plans import expectations, months, riders
+from tapline.plans import deliveries, expectations, months, riders, usage
 from tapline.plans import marts as M
 from tapline.plans import reports as R
 from tapline.plans.build import build, mart_row_counts, publish_mart, publish_trips
@@ -26,6 +26,7 @@ from tapline.plans.staging import clean_taps as _clean_taps
 from tapline.plans.staging import dedupe_taps as _dedupe_taps
 from tapline.plans.trips import attach_stop_positions, enrich_trips as _enrich
 from tapline.quality import checks as Q
+from tapline.quality.deviations import moving_deviations
 from tapline.quality.rules import ERROR, broken_rules, validate
 from tapline.sources.tables import read_table, read_taps, table_path
 from tapline.storage import Warehouse
@@ -890,3 +891,67 @@ def streaming_daily_ridership(spark, source_dir):
     """Daily mart kept current from the tap stream; returns it after the stream drains."""
     stored = _stream_all(spark, source_dir, with_daily=True).daily_ridership()
     return _mart(spark, source_dir, "daily_ridership").limit(0) if stored is None else stored
+
+
+# ------------------------------------------------------ deliveries and usage
+
+
+def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw feed against the published trips, per load day."""
+    published = enrich_trips(spark, source_dir)
+    return deliveries.delivery_reconciliation(taps(spark, source_dir), published)
+
+
+def redelivered_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions that a delivery repeats from earlier ones.
+
+    The deliveries are stored in two batches, and each batch is checked against
+    what was stored by then.
+    """
+    feed = taps(spark, source_dir)
+    days = [r["load_date"] for r in feed.select(deliveries.load_date()).distinct().orderBy("load_date").collect()]
+    log = deliveries.DeliveredTransactions(spark, f"delivered_transactions_{new_version().replace('-', '_')}")
+    found = None
+    for batch in (days[: len(days) // 2], days[len(days) // 2 :]):
+        if batch:
+            log.store(feed.where(F.to_date("loadedAt").between(F.lit(batch[0]), F.lit(batch[-1]))))
+            repeats = log.repeated(batch[0], batch[-1])
+            found = repeats if found is None else found.unionByName(repeats)
+    return found
+
+
+def out_of_order_taps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Taps delivered more than a day behind newer ones."""
+    return deliveries.out_of_order_taps(taps(spark, source_dir))
+
+
+def feed_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed exported as CSV and compared with itself, per day."""
+    feed = taps(spark, source_dir)
+    exported = deliveries.export_csv(feed, "taps", Warehouse(spark))
+    names = ["feed_rows", "csv_rows", "missing_rows", "extra_rows"]
+    return deliveries.table_differences(feed, exported, "tapInTime", names).withColumnRenamed("day", "tap_date")
+
+
+def stop_boarding_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with unusually many or few boardings at a stop for that weekday."""
+    boarded = trips(spark, source_dir).where(F.col("tap_in_stop_id").isNotNull())
+    found = moving_deviations(boarded, F.count("*"), "trip_date", ["tap_in_stop_id"], lookback=7)
+    return found.select("tap_in_stop_id", F.col("period").alias("trip_date"), F.col("total").alias("boardings"), F.col("judged").alias("change"), "sigma")
+
+
+def active_riders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Riders of each corridor per day, week and month, from stored daily
+    summaries."""
+    daily = Warehouse(spark).publish(usage.rider_sketches(trips(spark, source_dir)), "marts", "corridor_day_riders")
+    return usage.active_riders(daily)
+
+
+def off_route_taps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Taps at stops that their corridor didn't serve in the older export."""
+    return usage.off_route_taps(staged(spark, source_dir), read_table(spark, source_dir, "taps_archive"))
+
+
+def trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's peak of trips under way at once, and the hours travelled."""
+    return usage.trips_under_way(trips(spark, source_dir))

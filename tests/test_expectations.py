@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F, types as T
 
 from tapline.quality import checks as Q, expectations as X
+from tapline.quality.counts import count_differences
 from tapline.sources import schema as S
 from tapline.sources.gate import GateFailure, enforce_gate, gate_report
 
@@ -21,26 +22,15 @@ def n(df):
     return df.count()
 
 
-def test_table_comparisons(spark, data):
-    other = data.where("id <= 3")
-    assert n(X.equal_expression(data, F.sum("v"), data)) == 0
-    assert n(X.equal_expression(data, F.sum("v"), other, group_by=["g"])) == 1
-    assert n(X.equal_expression(data, F.sum("v"), other, group_by=["g"], tolerance=40)) == 0
-    assert n(X.equal_expression(data, F.sum("v"), other, group_by=["g"], tolerance_percent=0.9)) == 1
-    assert n(X.equal_expression(data, F.sum("v"), other, group_by=["g"], tolerance_percent=1.0)) == 0
-    rc = {r["g_a"]: r["diff_count"] for r in X.equal_rowcount(data, other, ["g"]).collect()}
-    assert rc == {"a": 0, "b": 1}
-    only_a = data.where("g = 'a'")
-    missing = X.equal_rowcount(data, only_a, ["g"]).where("g_a = 'b'").first()
-    assert missing["diff_count"] is None
-    assert n(X.row_count_equal_other(data, only_a, ["g"])) == 1
-    frt = {r["g_a"]: r["row_count_delta"] for r in X.fewer_rows_than(other, data, ["g"]).collect()}
-    assert frt == {"a": 1, "b": 0}
-    assert n(X.cardinality_equality(data, "g", data, "g")) == 0
-    assert n(X.cardinality_equality(data, "g", other, "g")) == 2
-    assert n(X.at_least_one(data, "v", ["g"])) == 0
-    assert n(X.at_least_one(data.where("v is null"), "v", ["g"])) == 1
-    assert n(X.at_least_one(data.limit(0), "v")) == 1
+def test_row_counts_of_two_tables(spark, data):
+    assert n(count_differences(data, data, ["g"])) == 0
+    only_a = data.where("g = 'a'").unionByName(data.where("g = 'a'"))
+    found = {r["g"]: (r["rows"], r["other_rows"], r["difference"]) for r in count_differences(data, only_a, ["g"]).collect()}
+    assert found == {"a": (2, 4, -2), "b": (2, 0, 2)}
+    assert {r["g"] for r in count_differences(data, only_a, ["g"], factor=0.5).collect()} == {"b"}
+    # A NULL key is a group, and whole rows can be keys.
+    assert n(count_differences(data, data.where("s IS NOT NULL"), ["s"])) == 1
+    assert n(count_differences(data, data.where("id < 4"), data.columns)) == 1
 
 
 def test_value_checks(spark, data):
