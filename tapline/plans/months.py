@@ -14,7 +14,7 @@ from tapline.operators.stats import with_global_aggregates
 from tapline.plans.staging import stage_columns
 from tapline.plans.trips import enrich_trips
 from tapline.sources.tables import RAW_TAPS_SCHEMA, bind_by_name
-from tapline.storage import DatePartitionedTable
+from tapline.storage import replace_partitions, stored
 
 TRIP_COLUMNS = [
     "source", "transaction_id", "card_id", "card_bank", "card_sex", "birth_year", "age_years", "corridor_id",
@@ -55,21 +55,26 @@ def archive_trips(archive: DataFrame, stops: DataFrame, source: str = "taps_arch
 class MonthlyTrips:
     """The stored trips of all months, in folders by source and trip date.
 
-    Loading a source replaces all of its trips at once, days that it no longer
-    has included, and leaves the other sources' files as they are.
+    Loading a source replaces all of its trips, days that it no longer has
+    included, and leaves the other sources' files as they are.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = DatePartitionedTable(spark, root, partition="source", within=["trip_date"])
+        self.spark, self.path = spark, root
 
     def load(self, trips: DataFrame, source: str) -> None:
         """Store ``trips`` as the trips of ``source``."""
-        self._table.replace_partitions(trips.where(F.col("source") == source), values=[source])
+        rows, earlier = trips.where(F.col("source") == source), self.read()
+        if earlier is not None:
+            # An empty row replaces a day that has no trips any more.
+            days = earlier.where(F.col("source") == source).select("source", "trip_date").distinct()
+            rows = rows.unionByName(days, allowMissingColumns=True)
+        replace_partitions(rows, self.path, "source", "trip_date")
 
     def read(self) -> DataFrame | None:
         """All stored trips, or None while there are none."""
-        stored = self._table.read()
-        return None if stored is None else stored.select(*TRIP_COLUMNS)
+        rows = stored(self.spark, self.path)
+        return None if rows is None else rows.where("has_tap_out IS NOT NULL").select(*TRIP_COLUMNS)
 
 
 def weekly_revenue_anomalies(

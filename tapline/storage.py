@@ -18,6 +18,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -119,97 +120,23 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
 
-class DatePartitionedTable:
-    """A Parquet table whose day partitions are replaced by writing new copies.
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table in a folder, or None while nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
-    Rows live under ``{root}/data/v={version}/{partition}={value}/``; a small
-    append-only commit log ``{root}/commits`` records, for each partition
-    value, the version that holds its current rows.  Replacing partitions
-    writes them to a fresh version folder and then appends one commit row
-    per partition: readers see either all of a write or none of it, a failed
-    write is never committed, and no file is deleted.  The commit log has
-    one row per partition replacement (days, not data rows), so reading it
-    on the driver to list the current folders is cheap.  Folders may be divided
-    further by the columns ``within``.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, partition: str = "trip_date", within: Sequence[str] = ()):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.partition = partition
-        self.folders = [partition, *within]
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/commits"
-
-    def _latest(self) -> list:
-        """The latest commit of every partition value, emptied ones included."""
-        try:
-            log = self.spark.read.parquet(self._commits)
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        from pyspark.sql import functions as F
-
-        # Versions sort by time, so the greatest commit per value is the latest.
-        latest = log.groupBy("value").agg(F.max(F.struct("version", "empty")).alias("c"))
-        return latest.select("value", "c.version", "c.empty").collect()
-
-    def _current(self) -> list:
-        return [r for r in self._latest() if not r["empty"]]
-
-    def committed(self) -> dict[str, str]:
-        """The version that last replaced each partition value."""
-        return {r["value"]: r["version"] for r in self._latest()}
-
-    def exists(self) -> bool:
-        return bool(self._current())
-
-    def read(self, schema=None) -> DataFrame | None:
-        """Current rows, or None before the first commit."""
-        current = self._current()
-        if not current:
-            return None
-        paths = [f"{self.root}/data/v={r['version']}/{self.partition}={r['value']}" for r in current]
-        reader = self.spark.read.option("basePath", f"{self.root}/data")
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(*paths)
-        return df.drop("v")
-
-    def _written_values(self, path: str) -> set:
-        """Partition values present in a freshly written folder, from the file
-        listing alone (no data is read)."""
-        import re
-        from urllib.parse import unquote
-
-        try:
-            files = self.spark.read.parquet(path).inputFiles()
-        except Exception as exc:  # nothing was written
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-                return set()
-            raise
-        pattern = re.compile(rf"/{re.escape(self.partition)}=([^/]+)/")
-        return {unquote(m.group(1)) for f in files if (m := pattern.search(f))}
-
-    def replace_partitions(self, df: DataFrame, version: str | None = None, values=None) -> list:
-        """Write ``df``'s partitions as a new version and commit them.
-
-        ``values`` lists the partition values being replaced (as text); those
-        without rows in ``df`` are committed as empty.  Without ``values``,
-        the values present in the written rows are committed.  Other
-        partitions keep their current rows.  Returns the committed values.
-        """
-        version = version or new_version()
-        path = f"{self.root}/data/v={version}"
-        rows = df.hint("rebalance", *self.folders)
-        rows.write.mode("errorifexists").partitionBy(*self.folders).parquet(path)
-        written = self._written_values(path)
-        wanted = sorted(set(values) | written) if values is not None else sorted(written)
-        rows = [(v, version, v not in written) for v in wanted]
-        if rows:
-            commit = self.spark.createDataFrame(rows, "value string, version string, empty boolean")
-            commit.write.mode("append").parquet(self._commits)
-        return wanted
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace those partitions of the table in ``path`` that ``rows`` has.
+
+    Other partitions keep their files.  The rows may come from the same table:
+    they are computed and kept in the checkpoint folder first, and Spark puts
+    the new files in place once all of them are written.
+    """
+    checkpoint_root(rows.sparkSession)
+    ready = rows.checkpoint().hint("rebalance", *partition_by)
+    ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapline.plans.incremental import TripStore, merge_taps, refresh_daily
 from tapline.sources.tables import RAW_TAPS_SCHEMA
-from tapline.storage import new_version
 
 
 def read_tap_stream(
@@ -62,10 +61,9 @@ def start_tap_ingest(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            version = new_version()
-            merge_taps(store, batch, version)
+            merge_taps(store, batch)
             if with_daily:
-                refresh_daily(store, version)
+                refresh_daily(store)
         finally:
             batch.unpersist()
 
