@@ -70,11 +70,11 @@ def trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return _enrich(staged(spark, source_dir))
 
 
-def trips_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trips for jobs that read them several times: computed once and kept in
-    the cluster's checkpoint folder; no published table changes."""
-    checkpoint_root(spark)
-    return trips(spark, source_dir).checkpoint()
+def once(rows: DataFrame) -> DataFrame:
+    """Narrow or few rows that a job reads several times: computed once and
+    kept in the cluster's checkpoint folder."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def _mart(spark, source_dir, name):
@@ -150,14 +150,18 @@ def validate_clean_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_rules(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All 62 rules of the build over staging, dimensions, trips and marts."""
-    t = trips_once(spark, source_dir)
+    """All 62 rules of the build over staging, dimensions, trips and marts.
+
+    The trips are published first, as in a build, so that each rule reads only
+    its columns.
+    """
+    t = publish_trips(taps(spark, source_dir), Warehouse(spark))
     tables = {
         "clean_taps": t.select(*CLEAN_COLUMNS),
         "stops": read_table(spark, source_dir, "stops"),
         "corridors": read_table(spark, source_dir, "corridors"),
         "trips": t,
-        **{name: fn(t) for name, fn in M.MARTS.items()},
+        **{name: once(mart(t)) for name, mart in M.MARTS.items()},
     }
     return validate(tables, pipeline_rules())
 
@@ -185,8 +189,10 @@ def trip_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """The older export compared with the current feed, one row per rule."""
+    compared = ["transID", "corridorID", "tapInStops", "tapOutStops", "payCardBank", "payAmount"]
     archive = read_table(spark, source_dir, "taps_archive").dropDuplicates(["transID"])
-    return expectations.export_comparison(_dedupe_taps(taps(spark, source_dir)), archive)
+    feed = _dedupe_taps(taps(spark, source_dir))
+    return expectations.export_comparison(once(feed.select(*compared)), once(archive.select(*compared)))
 
 
 def text_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +202,7 @@ def text_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_assertions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Corridors with negative revenue and stops scoring outside 0-100."""
-    t = trips_once(spark, source_dir)
+    t = trips(spark, source_dir)
     neg = M.corridor_stats(t).where(F.col("total_revenue") < 0).select(
         F.lit("negative_revenue").alias("check"), F.col("corridor_id").alias("id"), F.col("total_revenue").alias("value")
     )
@@ -252,8 +258,7 @@ def stop_score_percentile(spark, source_dir):
 
 def network_kpis(spark, source_dir):
     """Headline network figures in one row."""
-    t = trips_once(spark, source_dir)
-    return R.network_kpis(M.daily_ridership(t), M.corridor_stats(t), t)
+    return R.network_kpis(trips(spark, source_dir))
 
 
 def daily_totals(spark, source_dir):
@@ -412,7 +417,7 @@ def weekly_revenue_anomalies(spark, source_dir):
 
 def transfer_journeys(spark, source_dir):
     """Trips linked into journeys (next tap-in within an hour of the tap-out)."""
-    return A.transfer_journeys(trips(spark, source_dir))
+    return A.transfer_journeys(once(trips(spark, source_dir).select(*A.JOURNEY_COLUMNS)))
 
 
 def trips_with_stop_positions(spark, source_dir):
@@ -506,7 +511,7 @@ def mart_reconciliation(spark, source_dir, daily: DataFrame | None = None):
     ``daily`` is the mart to judge, such as the published table, which may be
     stale; by default it is made from the same trips.
     """
-    t = trips_once(spark, source_dir)
+    t = trips(spark, source_dir)
     return R.mart_reconciliation(t, M.daily_ridership(t) if daily is None else daily)
 
 

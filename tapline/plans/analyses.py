@@ -161,6 +161,13 @@ def stop_flow_balance(trips: DataFrame) -> DataFrame:
     return flows.withColumn("net_flow", F.col("boardings") - F.col("alightings"))
 
 
+#: What linking trips into journeys reads, several times over.
+JOURNEY_COLUMNS = [
+    "card_id", "transaction_id", "tap_in_time", "tap_out_time", "tap_in_stop_id", "tap_out_stop_id", "corridor_id",
+    "pay_amount",
+]
+
+
 def transfer_journeys(trips: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
     """Link each card's consecutive trips into journeys.
 
@@ -184,10 +191,7 @@ def transfer_journeys(trips: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
     from tapline.operators.sequence import previous_in_sequence
 
     order = ["tap_in_time", "transaction_id"]
-    rows = trips.select(
-        "card_id", "transaction_id", "tap_in_time", "tap_out_time", "tap_in_stop_id", "tap_out_stop_id",
-        "corridor_id", "pay_amount",
-    ).withColumn("__seg", floor_div(micros_since_epoch("tap_in_time"), 3_600_000_000))
+    rows = trips.select(*JOURNEY_COLUMNS).withColumn("__seg", floor_div(micros_since_epoch("tap_in_time"), 3_600_000_000))
     with_prev = previous_in_sequence(rows, ["card_id"], order, "tap_out_time", "__prev_out", F.col("__seg"))
     prev = F.col("__prev_out")
     continues = (

@@ -48,22 +48,23 @@ def daily_ridership_page(daily: DataFrame, limit: int = 1000) -> DataFrame:
     return read_mart(daily, "daily_ridership", limit)
 
 
-def network_kpis(daily: DataFrame, corridors: DataFrame, trips: DataFrame) -> DataFrame:
+def network_kpis(trips: DataFrame) -> DataFrame:
     """Headline figures in one row.
 
     ``rider_corridor_days`` sums the daily per-corridor distinct riders (a
     card counts once per day and corridor); ``unique_riders`` is the true
-    distinct card count over all trips.
+    distinct card count over all trips.  All of them follow from one pass that
+    sums the trips by card, corridor and day.
     """
-    d = daily.agg(
-        F.sum("total_trips").cast("long").alias("total_trips"),
-        F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("total_revenue"),
-        F.sum("unique_riders").cast("long").alias("rider_corridor_days"),
+    used = trips.groupBy("trip_date", "corridor_id", "card_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("pay_amount").alias("revenue")
     )
-    c = corridors.agg(F.count(F.lit(1)).alias("corridor_count"))
-    t = trips.agg(F.count_distinct("card_id").alias("unique_riders"))
-    return d.crossJoin(c).crossJoin(t).select(
-        "total_trips", "total_revenue", "corridor_count", "rider_corridor_days", "unique_riders"
+    return used.agg(
+        F.sum("trips").alias("total_trips"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.count_distinct("corridor_id").alias("corridor_count"),
+        F.count("card_id").alias("rider_corridor_days"),
+        F.count_distinct("card_id").alias("unique_riders"),
     )
 
 

@@ -116,7 +116,7 @@ def test_demand_index(spark):
 def test_rider_counts(spark):
     rows = [tap("a", t_in=T0), tap("b", t_in=T0 + dt.timedelta(days=1))]
     trips = enrich_trips(clean_taps(frame(spark, rows)))
-    kpi = R.network_kpis(M.daily_ridership(trips), M.corridor_stats(trips), trips).first()
+    kpi = R.network_kpis(trips).first()
     assert kpi["rider_corridor_days"] == 2 and kpi["unique_riders"] == 1
 
 

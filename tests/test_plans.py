@@ -63,3 +63,15 @@ def test_no_unpartitioned_window_over_trips(spark, sf0001):
     for name, df in frames.items():
         text = plan_text(df)
         assert "Window" in text and "SinglePartition" not in text, name
+
+
+def test_checks_store_no_copy_of_the_trips(spark, sf0001):
+    """Each feed is read once, or only in the columns that a check needs."""
+    from tapline import jobs
+
+    for job, scans in ((jobs.network_kpis, 1), (jobs.mart_reconciliation, 2)):
+        plan = job(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan") == scans
+        assert "Scan ExistingRDD" not in plan and "payCardName" not in plan
+    for job in (jobs.export_comparison, jobs.transfer_journeys):
+        assert "FileScan" not in job(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
