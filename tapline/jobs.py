@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tapline.plans import analyses as A
-from tapline.plans import deliveries, expectations, months, riders, usage
+from tapline.plans import deliveries, expectations, forecast, months, riders, stations, usage
 from tapline.plans import marts as M
 from tapline.plans import reports as R
 from tapline.plans.build import build, mart_row_counts, publish_mart, publish_trips
@@ -35,7 +35,7 @@ from tapline.operators.keys import bucket_number, distance_miles_km, surrogate_k
 from tapline.operators.reshape import blank_to_null as _blank_to_null, pivot, select_except, unpivot
 from tapline.plans.history import corridor_history as build_history, corridor_renames as _corridor_renames
 from tapline.plans.history import empty_history, merge_snapshots
-from tapline.plans.incremental import TripStore, refresh
+from tapline.plans.incremental import TripStore, refresh, weekly_run
 from tapline.plans.restatement import month_end_restatement as _restatement
 from tapline.sources.dimensions import extract_corridors as _extract_corridors
 from tapline.sources.dimensions import extract_stops as _extract_stops, publish_dimension_csv
@@ -877,6 +877,16 @@ def incremental_daily_ridership(spark, source_dir):
     return _mart(spark, source_dir, "daily_ridership").limit(0) if stored is None else stored
 
 
+def incremental_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and marts brought up to date week by week; one row per weekly run."""
+    feed = taps(spark, source_dir)
+    store = _fresh_store(spark, "weekly")
+    weeks = feed.select(F.trunc(F.to_date("loadedAt"), "week").alias("week")).distinct().orderBy("week").collect()
+    for row in weeks:
+        weekly_run(store, feed, row["week"], Warehouse(spark))
+    return spark.read.parquet(store.path("runs"))
+
+
 def _stream_all(spark, source_dir, with_daily):
     store = _fresh_store(spark, "streams")
     # The table is a file or a folder of part files; both are read whole.
@@ -960,3 +970,39 @@ def off_route_taps(spark: SparkSession, source_dir: str) -> DataFrame:
 def trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each day's peak of trips under way at once, and the hours travelled."""
     return usage.trips_under_way(trips(spark, source_dir))
+
+
+def feed_file_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in each file of the feed against the number that most files have."""
+    return deliveries.file_row_counts(spark.read.parquet(table_path(source_dir, "taps")))
+
+
+def interchange_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stops joined into stations, with their riders."""
+    return stations.interchange_stations(read_table(spark, source_dir, "stops"), trips(spark, source_dir))
+
+
+def infer_tap_outs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where riders without a tap-out got off.
+
+    Also publishes all trips as ``intermediate.trips_with_inferred_stops``,
+    with the inferred stop beside the recorded one.
+    """
+    warehouse = Warehouse(spark)
+    published = publish_trips(taps(spark, source_dir), warehouse)
+    inferred = once(stations.inferred_tap_outs(published, read_table(spark, source_dir, "stops")))
+    extended = published.join(inferred.select("transaction_id", "inferred_stop_id"), "transaction_id", "left")
+    warehouse.publish(extended, "intermediate", "trips_with_inferred_stops", partition_by=["trip_date"])
+    return inferred
+
+
+def ridership_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each corridor's trips in the week after 23 April, from the days before.
+
+    The total error, beside that of plain weekday means, is published as
+    ``reports.forecast_errors``.
+    """
+    daily = once(_mart(spark, source_dir, "daily_ridership").select("corridor_id", "trip_date", "total_trips"))
+    found = forecast.ridership_forecast(daily, "2023-04-23")
+    Warehouse(spark).publish(forecast.forecast_errors(found, daily), "reports", "forecast_errors")
+    return found

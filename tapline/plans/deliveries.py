@@ -129,6 +129,18 @@ def out_of_order_taps(taps: DataFrame, lateness: str = "24 hours") -> DataFrame:
     return late.where(F.col("tapInTime") < F.col("newest_tap") - behind).select("transID", "loadedAt", "tapInTime", "newest_tap", hours.alias("behind_hours"))
 
 
+def file_row_counts(table: DataFrame, expected: int | None = None) -> DataFrame:
+    """Rows in each file of a table against the ``expected`` number, by default
+    that of most files; an unusual file may be cut off or written twice.
+
+    No column is read: Parquet files state their number of rows.
+    """
+    counts = table.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count("*").alias("rows"))
+    usual = F.lit(expected).cast("long") if expected is not None else F.mode("rows", True).over(Window.partitionBy())
+    counted = counts.withColumn("expected_rows", usual)
+    return counted.withColumn("difference", F.col("rows") - F.col("expected_rows"))
+
+
 #: A CSV line per row: line breaks and backslashes are escaped, so that large
 #: files can be read in parts.  NULL is a backslash and N, an empty text "".
 CSV_FORMAT = {

@@ -5,7 +5,7 @@ import os
 
 from tapline.functions.time import ntz_literal
 from tapline.plans.history import HISTORY_COLUMNS, corridor_history, empty_history, merge_snapshots
-from tapline.plans.incremental import TripStore, merge_taps, refresh
+from tapline.plans.incremental import TripStore, merge_taps, refresh, weekly_run
 from tapline.plans.marts import daily_ridership
 from tapline.plans.staging import clean_taps
 from tapline.plans.trips import enrich_trips
@@ -117,6 +117,33 @@ def test_a_run_that_fails_before_the_mart_is_made_good(spark, odd_dir, scratch_d
     assert rows(refresh(store, later)) == batch_daily(later)
 
 
+def test_weekly_runs_tell_what_changed(spark, odd_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tapline.plans.marts import MARTS
+    from tapline.storage import Warehouse
+
+    taps = read_taps(spark, f"{odd_dir}/taps.parquet").where("corridorID IS NULL OR corridorID < '3'")
+    week = F.trunc(F.to_date("loadedAt"), "week")
+    weeks = [r[0] for r in taps.select(week).distinct().orderBy(week).collect()]
+    store, warehouse = TripStore(spark, os.path.join(scratch_dir, "store")), Warehouse(spark, scratch_dir)
+    before = {}
+    for start in weeks[-3:]:
+        so_far = taps.where(week.between(F.lit(weeks[-3]), F.lit(start)))
+        full = enrich_trips(clean_taps(so_far))
+        after = {r.transaction_id: r for r in full.collect()}
+        weekly_run(store, taps, start, warehouse)
+        weekly_run(store, taps, start, warehouse)  # does nothing
+        new, removed = after.keys() - before.keys(), before.keys() - after.keys()
+        updated = {t for t in after.keys() & before.keys() if after[t] != before[t]}
+        days = {after[t].trip_date for t in new | updated} | {before[t].trip_date for t in removed | updated}
+        run = spark.read.parquet(store.path("runs")).where(F.col("week_start") == F.lit(start)).collect()
+        assert [tuple(r) for r in run] == [(start, so_far.where(week == F.lit(start)).count(), len(new), len(updated), len(removed), len(after), len(days))]
+        before = after
+    for name, mart in MARTS.items():
+        assert rows(warehouse.table("marts", name)) == rows(mart(full))
+
+
 def test_snapshots_merge_in_any_order(spark, sf0001):
     from pyspark.sql import functions as F
 
