@@ -4,8 +4,8 @@ Every source gets a word budget.  Budgets follow the sources' weights, stop at
 ``max_epochs`` times what the source holds, and what a full source cannot take
 is shared by the others.  A budget is spent on whole passes over the source
 first; the rest is a weighted sample without replacement (Efraimidis and
-Spirakis): each document draws ``u ** (1 / quality)`` and the highest draws
-are taken until their words reach the rest of the budget.
+Spirakis): each document draws the exponential key ``-ln(u) / quality`` and the
+smallest are taken until their words reach the rest of the budget.
 
 No source is ever sorted as a whole.  Draws are cut into equal slices, the
 slices' word totals show in which slice a source's budget ends, and only the
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tapline.llm.joins import sized
 from tapline.llm.text import word_count
 
-#: Slices of the draws; each is ordered by one task, a source at a time.
-SLICES = 4096
+#: Slices for each unit of the draws, most of which lie within ten units; each
+#: slice is ordered by one task, a source at a time.
+SLICES = 512
 
 SYMBOLS = r"[0-9!-/:-@\[-`{-~]+"
 
@@ -37,14 +38,15 @@ def text_quality(text: Column) -> Column:
 
 
 def draw(doc_id: Column, quality: Column, seed: int = 7) -> Column:
-    """Draw in (0, 1), smallest taken first, repeatable for a document.
+    """Logarithm of the exponential key ``-ln(u) / w``, smallest taken first,
+    repeatable for a document.
 
-    ``1 - u ** (1 / w)`` orders documents as the exponential keys
-    ``-ln(u) / w`` do.  A null or non-positive quality counts as 0.05.
+    The logarithm keeps the order and spreads the keys of any weight evenly
+    enough to be cut into slices.  A null or non-positive quality counts as 0.05.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11).cast("double")
+    bits = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 12).cast("double")
     weight = F.when(quality > 0, quality).otherwise(F.lit(0.05))
-    return F.lit(1.0) - F.pow((bits + 0.5) / F.lit(float(2**53)), F.lit(1.0) / weight)
+    return F.ln(-F.ln((bits + 0.5) / F.lit(float(2**52)))) - F.ln(weight)
 
 
 def with_draws(docs: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_ep
     targets = source_targets(sizes, weights, max_epochs)
     epochs = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)).cast("long")
     targets = targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-    sliced = sizes.withColumn("slice", F.least(F.lit(SLICES - 1), F.floor(F.col("mix_draw") * SLICES)).cast("int"))
+    sliced = sizes.withColumn("slice", F.floor(F.col("mix_draw") * SLICES).cast("int"))
     slices = sliced.groupBy("source", "slice").agg(F.sum("mix_size").alias("words"))
     upto = Window.partitionBy("source").orderBy("slice")
     slices = slices.withColumn("before", F.sum("words").over(upto) - F.col("words"))
@@ -118,17 +120,23 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_ep
     return (
         t.join(f, F.expr("t.source <=> f.source"), "left")
         .join(c, F.expr("t.source <=> c.source"), "left")
-        .select(F.col("t.source").alias("plan_source"), "source_size", "target", "epochs", F.coalesce("cut", "floor").alias("cut"))
+        .select(
+            F.col("t.source").alias("mix_source"),
+            F.col("source_size").alias("mix_source_size"),
+            F.col("target").alias("mix_target"),
+            F.col("epochs").alias("mix_epochs"),
+            F.coalesce("cut", "floor").alias("mix_cut"),
+        )
     )
 
 
 def apply_mix(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds ``mix_copies``, how often the mix takes each document, to rows of
-    :func:`with_draws`, with its source's ``source_size`` and ``target``."""
-    extra = F.coalesce(F.struct("mix_draw", "mix_id") <= F.col("cut"), F.lit(False)).cast("long")
+    :func:`with_draws`, with its source's ``mix_source_size`` and ``mix_target``."""
+    extra = F.coalesce(F.struct("mix_draw", "mix_id") <= F.col("mix_cut"), F.lit(False)).cast("long")
     plan = sized(plan)
-    joined = drawn.join(plan, drawn["source"].eqNullSafe(plan["plan_source"]))
-    return joined.withColumn("mix_copies", F.col("epochs") + extra).drop("plan_source", "epochs", "cut")
+    joined = drawn.join(plan, drawn["source"].eqNullSafe(plan["mix_source"]))
+    return joined.withColumn("mix_copies", F.col("mix_epochs") + extra).drop("mix_source", "mix_epochs", "mix_cut")
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -144,7 +152,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     return mixed.select(
         "doc_id",
         F.col("mix_size").alias("size"),
-        "source_size",
-        "target",
+        F.col("mix_source_size").alias("source_size"),
+        F.col("mix_target").alias("target"),
         (F.col("mix_size") * F.col("mix_copies")).alias("taken"),
     )

@@ -46,6 +46,31 @@ def test_a_copy_goes_without_another_text_of_its_id(spark):
     assert {tuple(r) for r in found} == {rows[0], rows[2], rows[4]} and len(found) == 3
 
 
+def test_documents_may_have_columns_of_any_name(spark, scratch_dir):
+    names = ["epochs", "cut", "source_size", "target", "copies", "_language", "language", "document", "mix_size", "mix_source", "id", "a.b", "count"]
+    rows = [(i, prose(i), "en", f"s{i % 3}", *range(len(names))) for i in range(30)]
+    columns = ", ".join(["doc_id long", "text string", "lang string", "source string", *(f"`{n}` int" for n in names)])
+    docs = spark.createDataFrame(rows, columns)
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.mixed):
+        found = stage(spark, docs, scratch_dir)
+        assert sorted(found.columns) == sorted(docs.columns)
+        kept = [n for n in names if n != "copies"]
+        assert {tuple(r[n] for n in kept) for r in found.collect()} == {tuple(i for i, n in enumerate(names) if n in kept)}
+
+
+def test_draws_differ_for_every_quality(spark):
+    from pyspark.sql import functions as F
+
+    from tapline.llm.mixing import SLICES, draw
+
+    for quality in (0.05, 1.0):
+        draws = spark.range(100_000).select(draw(F.col("id"), F.lit(quality)).alias("draw"))
+        slices = draws.groupBy(F.floor(F.col("draw") * SLICES)).count()
+        assert draws.distinct().count() == 100_000
+        assert slices.agg(F.max("count")).first()[0] < 300
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "sf0001"])
 def test_whole_run(spark, folder, request):
     source_dir = request.getfixturevalue(folder)
