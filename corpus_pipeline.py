@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm.decontamination import without_leaks
@@ -24,13 +24,18 @@ from tapline.storage import checkpoint_root
 MOSTLY_UNKNOWN = 0.8
 
 
+def whole(docs: DataFrame) -> Column:
+    """The documents' columns as one, whose names then can't meet others."""
+    return F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents in a learned language; those without any letter and those
     mostly in no learned language go."""
     model = learn_languages(docs.filter(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
-    found = docs.select(*docs.columns, predicted_language(F.col("text"), model).alias("_language"))
-    known = (F.col("_language.lang") != UNDETERMINED) & (F.col("_language.unknown") < MOSTLY_UNKNOWN)
-    return found.filter(known).select(*docs.columns)
+    found = docs.select(whole(docs), predicted_language(F.col("text"), model).alias("language"))
+    known = (F.col("language.lang") != UNDETERMINED) & (F.col("language.unknown") < MOSTLY_UNKNOWN)
+    return found.filter(known).select("document.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -64,11 +69,17 @@ def decontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The training mix: documents with ``copies``, how often each is taken."""
-    drawn = with_draws(docs)
+    """The training mix: documents with ``copies``, how often each is taken.
+
+    A column of that name in the documents is replaced.  Empty texts are taken
+    as often as their source's others, repeated rows together; a null source is
+    a source of its own.
+    """
+    docs = docs.drop("copies")
+    drawn = with_draws(docs.select(whole(docs), "doc_id", "text", "source"))
     sizes = drawn.select("source", "mix_size", "mix_draw", "mix_id").checkpoint()
     taken = apply_mix(drawn, mixing_plan(sizes)).filter("mix_copies > 0")
-    return taken.select(*docs.columns, F.col("mix_copies").alias("copies"))
+    return taken.select("document.*", F.col("mix_copies").alias("copies"))
 
 
 STAGES = [
