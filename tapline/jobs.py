@@ -35,14 +35,14 @@ from tapline.operators.keys import bucket_number, distance_miles_km, surrogate_k
 from tapline.operators.reshape import blank_to_null as _blank_to_null, pivot, select_except, unpivot
 from tapline.plans.history import corridor_history as build_history, corridor_renames as _corridor_renames
 from tapline.plans.history import empty_history, merge_snapshots
-from tapline.plans.incremental import TripStore, refresh, weekly_run
+from tapline.plans.incremental import RUN_COLUMNS, TripStore, refresh, weekly_run
 from tapline.plans.restatement import month_end_restatement as _restatement
 from tapline.sources.dimensions import extract_corridors as _extract_corridors
 from tapline.sources.dimensions import extract_stops as _extract_stops, publish_dimension_csv
 from tapline.sources.gate import enforce_gate, gate_report
 from tapline.sources.schema import check_schema
 from tapline.sources.unions import source_tables, union_relations
-from tapline.storage import checkpoint_root, new_version
+from tapline.storage import checkpoint_root, new_version, stored
 from tapline.streaming.taps import read_tap_stream, start_tap_ingest
 from tapline.functions import epoch_seconds, from_epoch_seconds, round_to_midnight, safe_divide, safe_subtract
 
@@ -884,7 +884,8 @@ def incremental_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     weeks = feed.select(F.trunc(F.to_date("loadedAt"), "week").alias("week")).distinct().orderBy("week").collect()
     for row in weeks:
         weekly_run(store, feed, row["week"], Warehouse(spark))
-    return spark.read.parquet(store.path("runs"))
+    runs = stored(spark, store.path("runs"))
+    return spark.createDataFrame([], RUN_COLUMNS) if runs is None else runs
 
 
 def _stream_all(spark, source_dir, with_daily):
@@ -926,12 +927,11 @@ def redelivered_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = taps(spark, source_dir)
     days = [r["load_date"] for r in feed.select(deliveries.load_date()).distinct().orderBy("load_date").collect()]
     log = deliveries.DeliveredTransactions(spark, f"delivered_transactions_{new_version().replace('-', '_')}")
-    found = None
+    found = log.repeated(AS_OF.date(), AS_OF.date()).limit(0)
     for batch in (days[: len(days) // 2], days[len(days) // 2 :]):
         if batch:
             log.store(feed.where(F.to_date("loadedAt").between(F.lit(batch[0]), F.lit(batch[-1]))))
-            repeats = log.repeated(batch[0], batch[-1])
-            found = repeats if found is None else found.unionByName(repeats)
+            found = found.unionByName(log.repeated(batch[0], batch[-1]))
     return found
 
 

@@ -139,3 +139,11 @@ def test_a_trip_past_midnight_counts_on_both_days(spark):
         (dt.date(2023, 4, 2), 2, at(2), 19.0),
         (dt.date(2023, 4, 3), 1, at(3), 24.0),
     ]
+
+
+def test_an_empty_feed_gives_empty_reports(spark, feed, sf0001, scratch_dir):
+    feed.limit(0).write.parquet(f"{scratch_dir}/taps.parquet")
+    for name in ("stops", "taps_archive"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.redelivered_transactions, jobs.incremental_marts, jobs.out_of_order_taps, jobs.active_riders, jobs.off_route_taps, jobs.trips_under_way):
+        assert job(spark, scratch_dir).count() == 0
