@@ -147,6 +147,37 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
 
 
+def test_near_vectors_at_the_threshold_and_in_a_large_group(spark):
+    """Pairs a hair above the threshold, and a group larger than a block."""
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((1500, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    away = rng.standard_normal((1500, 32))
+    away -= (away * base).sum(axis=1, keepdims=True) * base
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    pairs = 0.9501 * base + np.sqrt(1 - 0.9501**2) * away
+    group = base[0] + 0.01 * rng.standard_normal((1300, 32))
+    vectors = np.concatenate([base, pairs, group])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_vectors(frame).collect()}
+    assert sum(found[1500 + i].component_id == i for i in range(1500)) >= 0.98 * 1500
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert all(found[i].n_links <= links[i] for i in found)
+    assert sum(found[i].n_links for i in range(3000, 4300)) >= 0.99 * links[3000:].sum()
+    assert {found[i].component_id for i in range(3000, 4300)} == {0}
+
+
+def test_near_vectors_with_missing_and_shared_ids(spark):
+    one, other = [1.0, 2.0, 3.0, 4.0], [4.0, -3.0, 2.0, -1.0]
+    close = [1.0, 2.0, 3.0, 4.01]
+    rows = [(None, one), (7, close), (5, one), (5, other), (None, [0.0, 0.0, 0.0, 1.0]), (9, [8.0, -6.0, 4.0, -2.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in near_vectors(frame).collect())
+    assert found == [(0, 0, 0, True), (0, 2, 5, False), (5, 1, 5, True), (5, 2, 5, True), (7, 2, 5, False), (9, 1, 5, False)]
+    assert near_vectors(frame.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("operator", [mix_sources, near_copies])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(docs(spark, [(1, "x", "s", "x")]).limit(0)).count() == 0
