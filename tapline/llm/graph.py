@@ -5,6 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Nodes with more than one in this many of all links are looked up by broadcast.
+#: There are at most as many of them, whatever the size of the graph.
+SPLIT = 10_000
+
+
+def with_lowest(links: DataFrame, total: int) -> DataFrame:
+    """The links ``a, b`` with ``low``, the smallest of ``a`` and its neighbours.
+
+    ``total`` is at least the number of links.  Those of a node that holds many
+    of them stay spread over the tasks that read them; the links of all others
+    are dealt by node.
+    """
+    low = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"), F.count("*").alias("degree"))
+    crowded = F.col("degree") > total / SPLIT
+    marked = links.join(F.broadcast(low.where(crowded).drop("degree")), "a", "left")
+    others = marked.where("low is null").drop("low").join(low.where(~crowded).drop("degree"), "a")
+    return marked.where("low is not null").unionByName(others)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of the links ``a, b``: root is the
@@ -13,23 +31,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs every node's larger neighbours on its smallest one, then
     does the same among the smaller neighbours, until nothing changes.  The
     number of rounds grows with the logarithm of the longest chain.  Minimums
-    combine before the shuffle, so a node with very many links is no burden.
+    combine before the shuffle and the links of a node with very many are never
+    brought together, so no task holds a large group.
     Every round is checkpointed to the cluster's shared folder, from which a
     lost executor's part is read again.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct().checkpoint()
-    state = None
+    state, total = None, links.count()
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        hung = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = hung.groupBy("a").agg(F.min("b").alias("low"))
+        hung = with_lowest(both, 2 * total).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         # The smallest neighbour takes the others and the node itself.
-        others = hung.join(low, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = others.unionByName(low.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+        taken = with_lowest(hung, total).select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
+        links = taken.distinct().checkpoint()
         row = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first()
         if state == tuple(row):
             break
-        state = tuple(row)
+        state, total = tuple(row), row[0]
     roots = links.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("root"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

@@ -7,10 +7,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tapline.llm.decontamination import ItemIndex, find_leaks
 from tapline.llm.embeddings import near_vectors
-from tapline.llm.graph import connected_components
+from tapline.llm.graph import connected_components, with_lowest
 from tapline.llm.language import identify_languages
 from tapline.llm.mixing import mix_sources
 from tapline.llm.simhash import codewords, fingerprint, fuzzy_keys, near_copies
@@ -119,6 +120,15 @@ def test_components_of_a_long_chain(spark):
     assert set(roots) == {*range(61), 100, 101} and {roots[i] for i in range(61)} == {0} and roots[101] == 100
 
 
+def test_links_of_one_centre_stay_spread_over_tasks(spark):
+    star = spark.range(1, 80_001, numPartitions=8).select(F.col("id"), F.lit(0).cast("long").alias("centre"))
+    roots = connected_components(star.select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    assert roots.agg(F.count("*"), F.count_distinct("node"), F.max("root")).first() == (80_001, 80_001, 0)
+    placed = with_lowest(star.select(F.col("centre").alias("a"), F.col("id").alias("b")), 80_000)
+    rows = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 80_000 and max(rows) <= 20_000
+
+
 ITEM = "Which of the seven rivers runs north through the old town? The one that the miners call the Grey Water."
 
 
