@@ -173,12 +173,10 @@ def quarantine_taps(spark: SparkSession, source_dir: str) -> DataFrame:
     others, with their broken rules, as ``staging.quarantined_taps``.
     """
     rules = [r for r in clean_taps_rules() if r.severity == ERROR and r.breaks is not None]
-    checkpoint_root(spark)
-    judged = staged(spark, source_dir).withColumn("broken_rules", broken_rules(rules)).checkpoint()
-    fit = F.size("broken_rules") == 0
-    warehouse = Warehouse(spark)
-    warehouse.publish(judged.where(fit).drop("broken_rules"), "staging", "accepted_taps")
-    quarantined = warehouse.publish(judged.where(~fit), "staging", "quarantined_taps")
+    judged = staged(spark, source_dir).withColumn("broken_rules", broken_rules(rules))
+    accepted = F.size("broken_rules") == 0
+    tables = {"accepted_taps": (accepted, ["broken_rules"]), "quarantined_taps": (~accepted, [])}
+    quarantined = Warehouse(spark).publish_split(judged, "staging", tables)["quarantined_taps"]
     return quarantined.select("transaction_id", "corridor_id", "broken_rules")
 
 

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -88,6 +88,23 @@ class Warehouse:
         # Partition columns come back last; restore the written order.
         return table.select(*[f"`{c}`" for c in df.columns])
 
+    def publish_split(
+        self, df: DataFrame, layer: str, tables: Mapping[str, tuple[Column, Sequence[str]]]
+    ) -> dict[str, DataFrame]:
+        """Publish the rows of ``df`` as several tables, written in one pass.
+
+        ``tables`` gives each table's condition and the columns that it leaves
+        out.  A row goes to the first table whose condition it meets, or to none.
+        The tables are folders of the same write, so they always fit together.
+        """
+        path = self.fresh_path(layer, "_".join(tables))
+        place = F.coalesce(*[F.when(condition, F.lit(name)) for name, (condition, _) in tables.items()])
+        df.withColumn("_table", place).where("_table IS NOT NULL").write.partitionBy("_table").parquet(path)
+        return {
+            name: self.register(layer, name, f"{path}/_table={name}", schema=df.drop(*left_out).schema)
+            for name, (_, left_out) in tables.items()
+        }
+
     def register(self, layer, name, path, fmt="parquet", options=None, schema=None) -> DataFrame:
         """Point the catalog table ``layer.name`` at ``path``.
 

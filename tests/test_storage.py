@@ -21,3 +21,12 @@ def test_changed_columns_make_the_table_anew(spark, scratch_dir):
     wh.publish(spark.range(3), "storage_test", "changing")
     found = wh.publish(spark.range(5).select(F.col("id").cast("string").alias("name")), "storage_test", "changing")
     assert found.columns == ["name"] and found.count() == 5
+
+
+def test_a_table_split_in_one_write(spark, scratch_dir):
+    numbers = spark.range(10).withColumn("note", F.lit("x"))
+    tables = {"small": (F.col("id") < 4, ["note"]), "even": (F.col("id") % 2 == 0, []), "none": (F.col("id") < 0, [])}
+    found = Warehouse(spark, scratch_dir).publish_split(numbers, "storage_test", tables)
+    assert {name: sorted(r.id for r in df.collect()) for name, df in found.items()} == {"small": [0, 1, 2, 3], "even": [4, 6, 8], "none": []}
+    assert found["small"].columns == ["id"] and found["even"].columns == ["id", "note"]
+    assert spark.table("storage_test.even").count() == 3
