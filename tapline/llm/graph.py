@@ -13,7 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs every node's larger neighbours on its smallest one, then
     does the same among the smaller neighbours, until nothing changes.  The
     number of rounds grows with the logarithm of the longest chain.  Minimums
-    combine before the shuffle, so a node with very many links is no burden.
+    combine before the shuffle.  The join that follows brings all links of a
+    node to one task, which streams them: a very large group makes a long task.
     Every round is checkpointed to the cluster's shared folder, from which a
     lost executor's part is read again.
     """
