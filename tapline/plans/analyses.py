@@ -4,9 +4,11 @@ back-fills."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tapline.functions import exact_mean_rounded, round_half_away
+from tapline.functions.time import floor_div, micros_since_epoch
+from tapline.operators.sequence import previous_in_sequence
 from tapline.operators.stats import approx_quantiles, exact_quantiles, top_n
 
 
@@ -168,7 +170,11 @@ JOURNEY_COLUMNS = [
 ]
 
 
-def transfer_journeys(trips: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
+#: Trips from which a card's are spread over many tasks.
+BUSY_CARD = 100_000
+
+
+def transfer_journeys(trips: DataFrame, max_gap_minutes: int = 60, busy_card: int = BUSY_CARD) -> DataFrame:
     """Link each card's consecutive trips into journeys.
 
     A trip continues the card's journey when it taps in at or after the
@@ -179,27 +185,48 @@ def transfer_journeys(trips: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
     time, legs, transfers, first tap-in stop, last tap-out stop, distinct
     corridors and total fare.
 
-    A card's sequence is processed per hour of tap-in: the previous tap-out
-    comes from :func:`~tapline.operators.sequence.previous_in_sequence`, the
-    journey start is carried forward inside each hour by a window, and into
-    later hours from a small per-hour table, so one very active card is
-    spread over many tasks.
+    The trips of a card meet in one task, where they are linked and summed up
+    after a single shuffle.  Cards with more than :data:`BUSY_CARD` trips, such as
+    a number that stands for many riders, are spread over many tasks instead.
     """
-    from pyspark.sql import Window
+    rows = trips.select(*JOURNEY_COLUMNS)
+    # Few cards can have that many trips.
+    busy = F.broadcast(rows.groupBy("card_id").count().where(F.col("count") > busy_card).select("card_id"))
+    usual = rows.where("card_id IS NOT NULL").join(busy, "card_id", "left_anti")
+    others = rows.join(busy, "card_id", "left_semi").unionByName(rows.where("card_id IS NULL"))
+    return _journeys(_linked(usual, max_gap_minutes)).unionByName(_journeys(_linked_by_hour(others, max_gap_minutes)))
 
-    from tapline.functions.time import floor_div, micros_since_epoch
-    from tapline.operators.sequence import previous_in_sequence
 
-    order = ["tap_in_time", "transaction_id"]
-    rows = trips.select(*JOURNEY_COLUMNS).withColumn("__seg", floor_div(micros_since_epoch("tap_in_time"), 3_600_000_000))
-    with_prev = previous_in_sequence(rows, ["card_id"], order, "tap_out_time", "__prev_out", F.col("__seg"))
+def _with_start(rows: DataFrame, max_gap_minutes: int) -> DataFrame:
+    """``__start``: the transaction, where it begins a journey."""
     prev = F.col("__prev_out")
     continues = (
         prev.isNotNull()
         & (F.col("tap_in_time") >= prev)
         & (F.col("tap_in_time") <= F.timestamp_add("MINUTE", F.lit(max_gap_minutes), prev))
     )
-    flagged = with_prev.withColumn("__start", F.when(~continues, F.col("transaction_id")))
+    return rows.withColumn("__start", F.when(~continues, F.col("transaction_id")))
+
+
+def _linked(rows: DataFrame, max_gap_minutes: int) -> DataFrame:
+    """The trips with their ``journey_id``, by windows over each card.  Trips
+    without a time come last and continue no earlier journey."""
+    rows = rows.withColumn("__undated", F.col("tap_in_time").isNull())
+    card = Window.partitionBy("card_id").orderBy("__undated", "tap_in_time", "transaction_id")
+    flagged = _with_start(rows.withColumn("__prev_out", F.lag("tap_out_time").over(card)), max_gap_minutes)
+    so_far = Window.partitionBy("card_id", "__undated").orderBy("tap_in_time", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    return flagged.withColumn("journey_id", F.last("__start", ignorenulls=True).over(so_far))
+
+
+def _linked_by_hour(rows: DataFrame, max_gap_minutes: int) -> DataFrame:
+    """The same per card and hour of tap-in: the previous tap-out comes from
+    :func:`~tapline.operators.sequence.previous_in_sequence`, the journey start
+    is carried forward inside each hour by a window, and into later hours from a
+    small per-hour table.
+    """
+    order = ["tap_in_time", "transaction_id"]
+    rows = rows.withColumn("__seg", floor_div(micros_since_epoch("tap_in_time"), 3_600_000_000))
+    flagged = _with_start(previous_in_sequence(rows, ["card_id"], order, "tap_out_time", "__prev_out", F.col("__seg")), max_gap_minutes)
     in_seg = Window.partitionBy("card_id", "__seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = flagged.withColumn("__local", F.last("__start", ignorenulls=True).over(in_seg))
     key = F.struct(*[F.col(c) for c in order])
@@ -211,9 +238,14 @@ def transfer_journeys(trips: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
     segs = flagged.select("card_id", "__seg").distinct().join(seg_last, ["card_id", "__seg"], "left")
     earlier = Window.partitionBy("card_id").orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
     carry = segs.select("card_id", "__seg", F.last("__seg_last", ignorenulls=True).over(earlier).alias("__carry"))
-    linked = local.join(carry, ["card_id", "__seg"], "left").withColumn(
+    return local.join(carry, ["card_id", "__seg"], "left").withColumn(
         "journey_id", F.coalesce(F.col("__local"), F.col("__carry"))
     )
+
+
+def _journeys(linked: DataFrame) -> DataFrame:
+    """One row per journey of the linked trips."""
+    key = F.struct("tap_in_time", "transaction_id")
     return linked.groupBy("card_id", "journey_id").agg(
         F.to_date(F.min("tap_in_time")).alias("journey_date"),
         F.min("tap_in_time").alias("start_time"),

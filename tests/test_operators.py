@@ -131,8 +131,10 @@ def test_transfer_journeys_against_brute_force(spark):
         "card_id string, transaction_id string, tap_in_time timestamp_ntz, tap_out_time timestamp_ntz, "
         "tap_in_stop_id string, tap_out_stop_id string, corridor_id string, pay_amount double",
     )
-    got = {(r["card_id"], r["journey_id"]): (r["legs"], r["end_time"], r["last_stop_id"])
-           for r in transfer_journeys(df).collect()}
+    found = transfer_journeys(df)
+    got = {(r["card_id"], r["journey_id"]): (r["legs"], r["end_time"], r["last_stop_id"]) for r in found.collect()}
+    # The same when the busier card is spread over tasks.
+    assert sorted(transfer_journeys(df, busy_card=100).collect()) == sorted(found.collect())
     want = {}
     for card in ("hot", "cold"):
         seq = sorted([r for r in rows if r[0] == card], key=lambda r: (r[2], r[1]))
