@@ -33,9 +33,11 @@ def latest_versions(
     position = position if position is not None else file_position(df)
     order = [F.col(f"`{version_col}`").desc_nulls_last()]
     if position is not None:
-        order += [F.xxhash64(position[0]).desc(), position[1].desc()]
+        # The file's name isn't shuffled, only its hash.
+        df = df.withColumns({"__file": F.xxhash64(position[0]), "__row": position[1]})
+        order += [F.col("__file").desc(), F.col("__row").desc()]
     latest = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order)
-    return df.withColumn("__place", F.row_number().over(latest)).where("__place = 1").drop("__place")
+    return df.withColumn("__place", F.row_number().over(latest)).where("__place = 1").drop("__place", "__file", "__row")
 
 
 def deduplicate(

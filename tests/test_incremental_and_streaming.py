@@ -117,6 +117,18 @@ def test_a_run_that_fails_before_the_mart_is_made_good(spark, odd_dir, scratch_d
     assert rows(refresh(store, later)) == batch_daily(later)
 
 
+def test_replaced_days_are_written_once(spark, scratch_dir, monkeypatch):
+    """Made-up rows of a table replace some of its days without being copied first."""
+    from tapline.storage import replace_partitions
+
+    path = os.path.join(scratch_dir, "days")
+    replace_partitions(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "v int, day string"), path, "day")
+    table = spark.read.parquet(path)
+    monkeypatch.setattr(type(table), "checkpoint", None)
+    replace_partitions(table.where("day < 'c'").selectExpr("v + 10 AS v", "day"), path, "day")
+    assert rows(spark.read.parquet(path)) == [(11, "a"), (12, "b"), (3, "c")]
+
+
 def test_weekly_runs_tell_what_changed(spark, odd_dir, scratch_dir):
     from pyspark.sql import functions as F
 
