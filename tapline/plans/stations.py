@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tapline.operators.places import linked_groups, pairs_within
+from tapline.storage import checkpoint_root
 
 
 def interchange_stations(stops: DataFrame, trips: DataFrame, walk_km: float = 0.15) -> DataFrame:
@@ -26,6 +27,21 @@ def interchange_stations(stops: DataFrame, trips: DataFrame, walk_km: float = 0.
     return stations.join(used, "station_id", "left").fillna(0, ["boardings", "unique_riders", "corridors_served"])
 
 
+#: Trips without any trace of a tap-out.
+WITHOUT_TAP_OUT = "tap_out_stop_id IS NULL AND tap_out_time IS NULL"
+
+
+def with_inferred_stops(trips: DataFrame, inferred: DataFrame) -> DataFrame:
+    """All trips of a table partitioned by day with their ``inferred_stop_id``.
+
+    Only trips without a tap-out are looked up and moved; the others stay in the
+    order of the table.
+    """
+    recorded = trips.where(f"NOT ({WITHOUT_TAP_OUT})").withColumn("inferred_stop_id", F.lit(None).cast("string"))
+    unknown = trips.where(WITHOUT_TAP_OUT).join(inferred.select("transaction_id", "inferred_stop_id"), "transaction_id", "left")
+    return unknown.hint("rebalance", "trip_date").unionByName(recorded)
+
+
 def inferred_tap_outs(trips: DataFrame, stops: DataFrame, walk_km: float = 1.0) -> DataFrame:
     """Where riders without a recorded tap-out got off.
 
@@ -39,10 +55,13 @@ def inferred_tap_outs(trips: DataFrame, stops: DataFrame, walk_km: float = 1.0)
     first = F.first(tap).over(day)
     following = F.coalesce(F.lead(tap).over(day), F.when(F.row_number().over(day) > 1, first))
     ordered = trips.select("transaction_id", "corridor_id", "tap_in_stop_id", "tap_out_stop_id", "tap_out_time", following.alias("next"))
-    unknown = ordered.where("tap_out_stop_id IS NULL AND tap_out_time IS NULL").select(
+    unknown = ordered.where(WITHOUT_TAP_OUT).select(
         "transaction_id", "corridor_id", "tap_in_stop_id", F.col("next.transaction_id").alias("next_transaction_id"),
         F.col("next.tap_in_lat").alias("next_lat"), F.col("next.tap_in_lon").alias("next_lon"),
     )
+    # Read twice: for the stops near by, and for the trips without any.
+    checkpoint_root(trips.sparkSession)
+    unknown = unknown.checkpoint()
 
     ends = F.explode(F.array("tap_in_stop_id", "tap_out_stop_id")).alias("stop_id")
     served = trips.select("corridor_id", ends).distinct().join(stops.select("stop_id", "lat", "lon"), "stop_id")

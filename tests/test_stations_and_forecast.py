@@ -8,6 +8,7 @@ from tapline.operators.places import linked_groups, pairs_within
 from tapline.plans.deliveries import file_row_counts
 from tapline.plans.forecast import forecast_errors, ridership_forecast
 from tapline.plans.marts import daily_ridership
+from tapline.plans.stations import with_inferred_stops
 from tapline.storage import Warehouse
 
 
@@ -36,6 +37,14 @@ def test_recorded_stops_stay_beside_inferred_ones(spark, sf0001):
     assert published.where("tap_out_stop_id IS NOT NULL AND inferred_stop_id IS NOT NULL").count() == 0
 
 
+def test_only_trips_without_a_tap_out_are_moved(spark):
+    """Made-up trips; those with a recorded stop or time are passed on as they are."""
+    trips = spark.createDataFrame([("a", "S1", None, 1), ("b", None, 5, 1), ("c", None, None, 1), ("d", None, None, 2)], "transaction_id string, tap_out_stop_id string, tap_out_time int, trip_date int")
+    inferred = spark.createDataFrame([("c", "S9"), ("d", None)], "transaction_id string, inferred_stop_id string")
+    found = with_inferred_stops(trips, inferred)
+    assert sorted((r.transaction_id, r.inferred_stop_id) for r in found.collect()) == [("a", None), ("b", None), ("c", "S9"), ("d", None)]
+
+
 @pytest.mark.parametrize("which", ["sf0001", "sf001"])
 def test_the_forecast_beats_weekday_means_and_sees_no_later_day(spark, which, request):
     daily = daily_ridership(jobs.trips(spark, request.getfixturevalue(which))).checkpoint()
