@@ -49,15 +49,23 @@ def delivery_reconciliation(taps: DataFrame, trips: DataFrame) -> DataFrame:
     return days.withColumn("difference", F.col("transactions") - F.col("without_corridor") - F.col("trips"))
 
 
+#: Delivered rows that share a bucket.
+BUCKET_ROWS = 1_000_000
+
+
 class DeliveredTransactions:
     """A table of all transactions that the feed has delivered, by delivery.
 
     It is bucketed by transaction, so that looking up a new delivery moves none
     of the history, and partitioned by load day, so that storing a delivery
     again replaces it.  Of a row's contents it keeps a hash.
+
+    One task reads a bucket of all deliveries, so its memory follows from their
+    number: ``expected_rows`` is how many rows the table will hold.
     """
 
-    def __init__(self, spark: SparkSession, name: str = "delivered_transactions", buckets: int = 8):
+    def __init__(self, spark: SparkSession, name: str = "delivered_transactions", expected_rows: int = 0):
+        buckets = max(8, -(-expected_rows // BUCKET_ROWS))
         self.spark, self.buckets, self.table = spark, buckets, f"`raw`.`{name}`"
         location = Warehouse(spark).fresh_path("raw", name)
         spark.sql("CREATE DATABASE IF NOT EXISTS `raw`")

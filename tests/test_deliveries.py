@@ -73,6 +73,11 @@ def test_a_delivery_meets_its_history_without_a_shuffle(spark, feed):
     assert sorted(log.repeated(days[2], days[2]).collect()) == before
 
 
+def test_buckets_grow_with_the_deliveries(spark):
+    few, many = (DeliveredTransactions(spark, f"made_up_{n}", expected_rows=n) for n in (10, 20_000_001))
+    assert (few.buckets, many.buckets) == (8, 21)
+
+
 def test_repeats_with_and_without_news(spark):
     rows = [("a", 1.0, at(1)), ("a", 1.0, at(2)), ("a", 1.0, at(2, 1)), ("a", None, at(3)), ("a", None, at(4)), ("b", 1.0, at(2)), ("b", 1.0, at(2))]
     log = DeliveredTransactions(spark, "made_up_repeats")
