@@ -129,6 +129,15 @@ def test_replaced_days_are_written_once(spark, scratch_dir, monkeypatch):
     assert rows(spark.read.parquet(path)) == [(11, "a"), (12, "b"), (3, "c")]
 
 
+def test_a_merge_compares_short_rows(spark, odd_dir, scratch_dir):
+    one, later = moved_trip(spark, f"{odd_dir}/taps.parquet", scratch_dir)
+    store, seen = TripStore(spark, os.path.join(scratch_dir, "store")), []
+    for feed in (one, later):
+        merge_taps(store, feed, compare=lambda *sides: seen.append([(s.columns, s.count()) for s in sides]))
+    short = ["transaction_id", "trip"]
+    assert seen == [[(short, 0), (short, 1)], [(short, 1), (short, 1)]]
+
+
 def test_weekly_runs_tell_what_changed(spark, odd_dir, scratch_dir):
     from pyspark.sql import functions as F
 
