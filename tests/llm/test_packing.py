@@ -4,10 +4,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tapline.llm.packing import first_fit, pack_documents, pack_group
+from tapline.llm.packing import WordIds, first_fit, pack_documents, pack_group
 
 # Made up for the test.
 TEXTS = [None, "", "  \n", "Hello  world,\n\nhello!", "It's <|endoftext|> inside", "\x1ca\x85b　c", "日本語のテキスト 😀", "é ́x", "a" * 5000, "long text " * 4000]
@@ -46,6 +47,17 @@ def test_a_document_reads_back_from_its_pieces(spark, tokenizer_file):
         assert [start for start, _ in pieces] == np.cumsum([0] + [len(ids) // 4 for _, ids in pieces])[:-1].tolist()
 
 
+def test_all_forms_of_a_word_are_merged_once(tokenizer_file):
+    # Made up for the test.
+    texts = ["Été été, ÉTÉ!", None, "été.\tété%%% it's", "J\u030c. e\u0301, ß×. 12. a-b. <|endoftext|>. a<|endoftext|>, クa. \u0958.", "Σ ΑΣ. İ Été's"]
+    ids, merged = WordIds(tokenizer_file), []
+    merges = ids.merged_by
+    ids.merged_by = lambda word: merged.append(word) or merges(word)
+    found = [np.frombuffer(i, "<u4").tolist() for i in ids.of(pa.array(texts))]
+    assert len(merged) == 1
+    assert found == [ids.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_no_documents(spark, tokenizer_file):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file).count() == 0
 
